@@ -24,11 +24,11 @@ def _norm(v):
     if isinstance(v, bool):
         return (1, str(v))
     if isinstance(v, (int, decimal.Decimal)) and not isinstance(v, bool):
-        return (2, round(float(v), 6))
+        return (2, float(v))
     if isinstance(v, float):
         if math.isnan(v):
             return (3, "nan")
-        return (2, round(v, 6))
+        return (2, v)
     if isinstance(v, (list, tuple)):
         return (4, tuple(_norm(x) for x in v))
     if isinstance(v, (dt.datetime, dt.date)):
@@ -40,9 +40,26 @@ def rows_of(records) -> list:
     return sorted(tuple(_norm(v) for v in r) for r in records)
 
 
+def _coarse(v):
+    if isinstance(v, tuple) and len(v) == 2 and v[0] == 2:
+        return (2, float(f"{v[1]:.4g}"))
+    if isinstance(v, tuple) and len(v) == 2 and v[0] == 4:
+        return (4, tuple(_coarse(x) for x in v[1]))
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        if len(a) == 2 and a[0] == b[0] == 2:
+            return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-6)
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_matches(df, sql: str, folder: str) -> int:
-    got = rows_of(tuple(r) for r in df.collect())
-    want = rows_of(duck(folder).execute(sql).fetchall())
+    got = sorted(rows_of(tuple(r) for r in df.collect()), key=lambda r: tuple(_coarse(v) for v in r))
+    want = sorted(rows_of(duck(folder).execute(sql).fetchall()), key=lambda r: tuple(_coarse(v) for v in r))
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    assert got == want
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, bad[:3]
     return len(got)

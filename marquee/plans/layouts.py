@@ -94,3 +94,10 @@ def compact_table(
     if reprofile:
         publish_table(profile({table: back}, "exact"), f"{wh.root}/_statistics/{table}")
     return back.select(*SPECS[table].columns)
+
+
+PERSON_ROWS_SQL = "select * from person"
+MEDIA_ROWS_SQL = "select * from media"
+PLAY_ROWS_SQL = "select * from play"
+PERSON_WITH_LOWER_NAME_SQL = "select *, lower(name) as name_lower from person"
+RARE_TYPE_ROWS_SQL = "select * from media where media_type = 'tvPilot'"

@@ -150,3 +150,22 @@ def store_value(spark: SparkSession, root: str, value: dict) -> int:
 
 def load_value(spark: SparkSession, root: str) -> dict | None:
     return current_entry(spark, root)
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a schema, a manifest) in one piece."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    return VersionLog(spark, "/")._read(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))

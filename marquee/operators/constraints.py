@@ -93,9 +93,16 @@ def orphan_rows(child: DataFrame, columns: Sequence[str], parent: DataFrame, par
 
 
 def orphan_count(child: DataFrame, columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str]) -> DataFrame:
-    return orphan_rows(child, columns, parent, parent_columns).agg(
-        F.count(F.lit(1)).cast("bigint").alias("violations")
-    )
+    """Number of orphan child rows.
+
+    Child keys are counted first (map-side), so a key held by a large share
+    of the child rows reaches the anti join as one row with its count, and
+    the parent keys are de-duplicated the same way.
+    """
+    keys = child.dropna(subset=list(columns)).groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
+    parents = parent.select(*parent_columns).distinct()
+    orphans = orphan_rows(keys, columns, parents, parent_columns)
+    return orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def failing_rows(df: DataFrame, rule: Column) -> DataFrame:
@@ -103,30 +110,104 @@ def failing_rows(df: DataFrame, rule: Column) -> DataFrame:
     return df.filter(~F.coalesce(rule, F.lit(True)))
 
 
-def validate(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
-    """Violation counts of every key, uniqueness and reference constraint."""
+def key_report(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+    """Primary-key violations of all tables in one shuffle.
+
+    Every table contributes ``(constraint, key as an array)``; keys are
+    counted together and rows of keys seen more than once, plus rows whose
+    key has a NULL part, are the violations.
+    """
     parts = []
     for spec in specs:
+        if not spec.primary_key:
+            continue
         df = tables[spec.name]
-        if spec.primary_key:
-            parts.append(
-                key_violations(df, spec.primary_key).select(
-                    F.lit(spec.name).alias("table_name"), F.lit(spec.primary_key_name).alias("constraint_name"), "violations"
+        key = F.array(*[F.col(k).cast("string") for k in spec.primary_key])
+        has_null = F.lit(False)
+        for k in spec.primary_key:
+            has_null = has_null | F.col(k).isNull()
+        parts.append(
+            df.select(
+                F.lit(spec.name).alias("table_name"),
+                F.lit(spec.primary_key_name).alias("constraint_name"),
+                F.when(~has_null, key).alias("key"),
+            )
+        )
+    keys = union_all(parts)
+    nulls = keys.filter(F.col("key").isNull()).groupBy("table_name", "constraint_name").agg(
+        F.count(F.lit(1)).alias("v")
+    )
+    repeats = (
+        keys.filter(F.col("key").isNotNull())
+        .groupBy("table_name", "constraint_name", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > 1)
+        .groupBy("table_name", "constraint_name")
+        .agg(F.sum("n").alias("v"))
+    )
+    return nulls.unionByName(repeats).groupBy("table_name", "constraint_name").agg(
+        F.sum("v").cast("bigint").alias("violations")
+    )
+
+
+def reference_report(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+    """Orphan counts of every single-column reference in one anti join.
+
+    Child keys are counted per constraint map-side (a key held by a tenth of
+    the child rows becomes one row), parent keys are de-duplicated per
+    parent, and one anti join on (parent, key) finds the orphans.
+    """
+    children, parents = [], {}
+    for spec in specs:
+        for fk in spec.foreign_keys:
+            (col,), (pcol,) = fk.columns, fk.parent_columns
+            children.append(
+                tables[spec.name]
+                .filter(F.col(col).isNotNull())
+                .groupBy(F.col(col).cast("string").alias("key"))
+                .agg(F.count(F.lit(1)).alias("n"))
+                .select(
+                    F.lit(spec.name).alias("table_name"),
+                    F.lit(fk.name).alias("constraint_name"),
+                    F.lit(f"{fk.parent}.{pcol}").alias("parent"),
+                    "key",
+                    "n",
                 )
             )
+            parents[f"{fk.parent}.{pcol}"] = tables[fk.parent].select(
+                F.lit(f"{fk.parent}.{pcol}").alias("parent"), F.col(pcol).cast("string").alias("key")
+            )
+    child_keys = union_all(children)
+    parent_keys = union_all(list(parents.values())).filter(F.col("key").isNotNull()).distinct()
+    return (
+        child_keys.join(parent_keys, ["parent", "key"], "left_anti")
+        .groupBy("table_name", "constraint_name")
+        .agg(F.sum("n").cast("bigint").alias("violations"))
+    )
+
+
+def validate(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+    """Violation counts of every key, uniqueness and reference constraint, zeros included."""
+    listed = []
+    for spec in specs:
+        if spec.primary_key:
+            listed.append((spec.name, spec.primary_key_name))
+        listed += [(spec.name, name) for name, _ in spec.unique]
+        listed += [(spec.name, fk.name) for fk in spec.foreign_keys]
+    spark = next(iter(tables.values())).sparkSession
+    every = spark.createDataFrame(listed, "table_name string, constraint_name string")
+    found = [key_report(tables, specs), reference_report(tables, specs)]
+    for spec in specs:
         for name, cols in spec.unique:
-            parts.append(
-                unique_violations(df, cols).select(
+            found.append(
+                unique_violations(tables[spec.name], cols).select(
                     F.lit(spec.name).alias("table_name"), F.lit(name).alias("constraint_name"), "violations"
                 )
             )
-        for fk in spec.foreign_keys:
-            parts.append(
-                orphan_count(df, fk.columns, tables[fk.parent], fk.parent_columns).select(
-                    F.lit(spec.name).alias("table_name"), F.lit(fk.name).alias("constraint_name"), "violations"
-                )
-            )
-    return union_all(parts)
+    counts = union_all(found)
+    return every.join(counts, ["table_name", "constraint_name"], "left").select(
+        "table_name", "constraint_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 class ConstraintViolation(RuntimeError):

@@ -50,27 +50,91 @@ def _sketchable(field: T.StructField) -> Column:
     return c.cast("string")
 
 
-def _profile_one(name: str, df: DataFrame, distinct: str) -> DataFrame:
+def _distinct_text(field: T.StructField) -> Column:
+    """A text form with one value per distinct value (0.0 and -0.0 are one value)."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
+def _basic_one(name: str, df: DataFrame) -> DataFrame:
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        aggs.append(F.count(c).alias(f"__nn{i}"))
+        aggs.append(F.count(F.col(f.name)).alias(f"__nn{i}"))
         aggs.append(F.sum(width_of(f)).alias(f"__w{i}"))
-        if distinct == "exact":
-            aggs.append(F.count_distinct(c).cast("double").alias(f"__d{i}"))
-        else:
-            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(f), 15)).cast("double").alias(f"__d{i}"))
-    one = df.agg(*aggs)
     structs = [
         F.struct(
             F.lit(f.name).alias("column_name"),
             F.col(f"__nn{i}").alias("non_null"),
             F.col(f"__w{i}").alias("width_sum"),
-            F.col(f"__d{i}").alias("n_distinct"),
         )
         for i, f in enumerate(df.schema.fields)
     ]
-    return one.select(F.lit(name).alias("table_name"), F.col("__rows").alias("rows"), F.inline(F.array(*structs)))
+    return df.agg(*aggs).select(F.lit(name).alias("table_name"), F.col("__rows").alias("rows"), F.inline(F.array(*structs)))
+
+
+def _estimated_one(name: str, df: DataFrame) -> DataFrame:
+    aggs = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(f), 15)).cast("double").alias(f"__d{i}")
+        for i, f in enumerate(df.schema.fields)
+    ]
+    structs = [
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"__d{i}").alias("n_distinct"))
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return df.agg(*aggs).select(F.lit(name).alias("table_name"), F.inline(F.array(*structs)))
+
+
+def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, non-NULL count, width sum and exact distinct count of every column.
+
+    All cells of all tables become ``(table, column, value text, width)``
+    rows in one union.  Grouping by value (map-side first) gives each
+    distinct value's count and width; grouping those by column gives every
+    figure, so the whole profile is two shuffles however many columns and
+    tables it covers.
+    """
+    parts = []
+    for name, df in tables.items():
+        structs = [
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                _distinct_text(f).alias("value"),
+                width_of(f).cast("bigint").alias("width"),
+            )
+            for f in df.schema.fields
+        ]
+        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array(*structs))))
+    per_value = union_all(parts).groupBy("table_name", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("width").alias("w")
+    )
+    found = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("non_null"),
+        F.sum("w").alias("width_sum"),
+        F.count("value").cast("double").alias("n_distinct"),
+    )
+    spark = next(iter(tables.values())).sparkSession
+    columns = spark.createDataFrame(
+        [(n, f.name, i) for n, df in tables.items() for i, f in enumerate(df.schema.fields)],
+        "table_name string, column_name string, __pos int",
+    )
+    return columns.join(found, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("non_null", F.lit(0)).alias("non_null"),
+        "width_sum",
+        F.coalesce("n_distinct", F.lit(0.0)).alias("n_distinct"),
+    )
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def profile(tables: Mapping[str, DataFrame], distinct: str = "exact") -> DataFrame:
@@ -79,19 +143,22 @@ def profile(tables: Mapping[str, DataFrame], distinct: str = "exact") -> DataFra
     ``distinct`` is ``exact`` or ``estimate``: a HyperLogLog sketch with
     2^15 buckets per column (about 0.6 % standard error, so a 5 % relative
     bound holds at eight standard errors) whose memory does not grow with
-    the data.
+    the data.  In estimate mode row, NULL and width figures come from one
+    scan per table with no shuffle of values.
     """
-    parts = [_profile_one(n, df, distinct) for n, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    if distinct == "exact":
+        out = exact_profile(tables)
+    else:
+        basic = union_all([_basic_one(n, df) for n, df in tables.items()])
+        counts = union_all([_estimated_one(n, df) for n, df in tables.items()])
+        out = basic.join(counts, ["table_name", "column_name"], "left")
     return out.select(
         "table_name",
         "column_name",
         F.col("rows").cast("bigint").alias("rows"),
         F.try_divide(F.col("rows") - F.col("non_null"), F.col("rows")).cast("double").alias("null_frac"),
         F.try_divide(F.col("width_sum"), F.col("non_null")).cast("double").alias("avg_width"),
-        F.col("n_distinct"),
+        F.coalesce(F.col("n_distinct"), F.lit(0.0)).alias("n_distinct"),
     )
 
 
@@ -133,7 +200,7 @@ def unpivot_values(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(*structs))).filter(F.col("value").isNotNull())
 
 
-def exact_top_values(cells: DataFrame, k: int, salt_buckets: int = 64) -> DataFrame:
+def exact_top_values(cells: DataFrame, k: int, salt_buckets: int | None = None) -> DataFrame:
     """Top ``k`` values per column by count, ties by value text, exactly.
 
     A column with millions of distinct values would put all of them into
@@ -142,6 +209,8 @@ def exact_top_values(cells: DataFrame, k: int, salt_buckets: int = 64) -> DataFr
     top ``k`` is always among those survivors, so the final window sees at
     most ``k * salt_buckets`` rows per column.
     """
+    if salt_buckets is None:
+        salt_buckets = max(64, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     order = [F.col("n").desc(), F.col("value")]
     sliced = counts.withColumn("__slice", F.pmod(F.xxhash64("value"), F.lit(salt_buckets)))

@@ -85,10 +85,10 @@ def trigrams(col: F.Column) -> F.Column:
 
 
 def trigram_postings(docs: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """One row per (trigram of the lower-cased text, document)."""
+    """One row per (trigram of the lower-cased text, document); ``docs`` rows must be distinct."""
     low = F.lower(F.col(text))
     grams = docs.select(*keys, F.explode(F.array_distinct(trigrams(low))).alias("trigram"))
-    return grams.filter(F.char_length("trigram") == 3).distinct()
+    return grams.filter(F.char_length("trigram") == 3)
 
 
 def substring_search(

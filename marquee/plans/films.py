@@ -36,8 +36,11 @@ DEFAULT_PERSON_ID = 7
 
 def media_years(media: DataFrame) -> DataFrame:
     """One row per media id: distinct rows carrying it and their year range."""
+    # Hash-partitioning on id serves both the row de-duplication and the
+    # per-id aggregation, so the media rows are shuffled once.
     return (
-        media.distinct()
+        media.repartition("id")
+        .distinct()
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("copies"),

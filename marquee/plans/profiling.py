@@ -116,12 +116,17 @@ def selectivity_ranking(spark: SparkSession, folder: str, names: Sequence[str] =
     signed = signed_distinct(profile(_tables(spark, folder, names), "exact"))
     n = F.col("n_distinct")
     count = F.when(n > 0, n).otherwise(F.round((-n * F.col("rows")).cast("decimal(38,6)"), 0)).cast("bigint")
+    # distinct / rows rounded half up to 4 places in integer arithmetic, so no
+    # intermediate rounding can move a value that sits on a half.
+    ten_thousandths = (F.col("distinct_count") * 20000 + F.col("rows")).cast("decimal(38,0)") / (
+        F.col("rows") * 2
+    ).cast("decimal(38,0)")
     decoded = signed.withColumn("distinct_count", count).withColumn(
         "selectivity",
         F.when(
             F.col("rows") > 0,
-            F.round(F.col("distinct_count").cast("decimal(38,0)") / F.col("rows").cast("decimal(38,0)"), 4),
-        ).cast("decimal(10,4)"),
+            (F.floor(ten_thousandths).cast("decimal(20,0)") / F.lit(10000)).cast("decimal(10,4)"),
+        ),
     )
     # One row per column of the catalogue: a window over the whole profile is small.
     ranked = decoded.withColumn(

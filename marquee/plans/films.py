@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import Catalogue
 from marquee.operators.ranking import row_positions, top_k
+from marquee.operators.relational import number_within_groups, percent_of_total
 
 #: Prolific people present at every scale of the sample catalogue.
 DEFAULT_NAMES = (
@@ -263,6 +264,41 @@ def genre_counts(spark: SparkSession, folder: str, min_titles: int = 1) -> DataF
     )
 
 
+
+def credits_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Acting credits per release decade and media type, with their share of all credits.
+
+    Credits count as in the career reports (once per distinct media row they
+    join); the decade truncates the year (1984 gives 198) and is NULL for
+    titles without a year.  Credits are first reduced per title, so the join
+    to media sees one row per title, not one per credit.
+    """
+    c = Catalogue(spark, folder)
+    per_title = c.play.groupBy("media_id").agg(F.count(F.lit(1)).alias("__credits"))
+    media = c.media.repartition("id").distinct().select(
+        F.col("id").alias("media_id"),
+        F.expr("cast(release_year div 10 as int)").alias("decade"),
+        "media_type",
+    )
+    joined = per_title.join(media, "media_id")
+    counts = joined.groupBy("decade", "media_type").agg(F.sum("__credits").cast("bigint").alias("n_credits"))
+    out = percent_of_total(counts, "n_credits", "percent_credits")
+    return out.select("decade", "media_type", "n_credits", F.col("percent_credits").cast("decimal(7,2)"))
+
+
+def billing_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Number the credits of every title 1..n in billing order.
+
+    Order: ``ordering`` (NULL last), then actor id, then character (NULL
+    last); only fully identical credits tie.  Numbering is balanced even
+    for titles with very large casts.
+    """
+    play = Catalogue(spark, folder).play
+    order = [F.col("ordering").asc_nulls_last(), F.col("actor_id"), F.col("character").asc_nulls_last()]
+    out = number_within_groups(play, ["media_id"], order, "billing")
+    return out.select("media_id", "billing", "ordering", "actor_id", "character")
+
+
 CAREER_SUMMARY_SQL = """
 with sel as (
   select distinct id, name, birth_year from person
@@ -360,3 +396,16 @@ GENRE_COUNTS_SQL = """
 select genre, count(distinct media_id) as n_titles, count(*) as n_rows
 from have_genre group by genre having count(distinct media_id) >= 1
 """
+
+CREDITS_BY_DECADE_SQL = """
+with m as (select distinct * from media),
+c as (select (m.release_year // 10)::int as decade, m.media_type, count(*) as n
+      from play p join m on m.id = p.media_id group by 1, 2)
+select decade, media_type, n as n_credits,
+  round(100 * n::decimal(38,6) / (select sum(n) from c), 2)::decimal(7,2) as percent_credits from c
+"""
+
+BILLING_POSITIONS_SQL = """
+select media_id, row_number() over (partition by media_id order by ordering nulls last, actor_id,
+  character nulls last)::int as billing, ordering, actor_id, character from play
+"""

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalogue
 from marquee.functions.text import casefold_equals, regex_search, starts_with
-from marquee.operators.ranking import row_positions, top_k, value_ranks
+from marquee.operators.ranking import top_k, value_ranks
+from marquee.operators.relational import number_within_groups
 from marquee.plans.films import DEFAULT_NAMES
 
 MOVIE_VIEW = "v_movie"
@@ -108,22 +109,14 @@ def rank_duration_in_type(spark: SparkSession, folder: str) -> DataFrame:
     """Number titles within each media type from longest to shortest.
 
     A window partitioned by type would put a dominant type (episodes) into a
-    single task.  Instead rows get one global position over (type, duration
-    desc, id) from range-bucketed numbering, and each type's number is its
-    position minus the position where the type starts.
+    single task; :func:`number_within_groups` numbers along one range-bucketed
+    global order instead.
     """
     m = Catalogue(spark, folder).media.filter(
         F.col("media_type").isNotNull() & F.col("duration_mn").isNotNull()
     ).select("media_type", "duration_mn", "id")
-    order = [F.col("media_type"), F.col("duration_mn").desc(), F.col("id")]
-    placed = row_positions(m, order, "__pos")
-    starts = placed.groupBy("media_type").agg(F.min("__pos").alias("__start"))
-    return placed.join(starts, "media_type").select(
-        "media_type",
-        (F.col("__pos") - F.col("__start") + 1).cast("int").alias("rn"),
-        "duration_mn",
-        "id",
-    )
+    ranked = number_within_groups(m, ["media_type"], [F.col("duration_mn").desc(), F.col("id")], "rn")
+    return ranked.select("media_type", "rn", "duration_mn", "id")
 
 
 def person_names_collated(spark: SparkSession, folder: str, collation: str = "UNICODE") -> DataFrame:

@@ -40,3 +40,8 @@ def test_top_actors(spark, medium):
     assert rows[0].actor_id == 7
     credits = [r.credits for r in rows]
     assert credits == sorted(credits, reverse=True)
+
+
+def test_added_reports(spark, medium):
+    assert assert_matches(films.credits_by_decade(spark, medium), films.CREDITS_BY_DECADE_SQL, medium) > 0
+    assert assert_matches(films.billing_positions(spark, medium), films.BILLING_POSITIONS_SQL, medium) > 0

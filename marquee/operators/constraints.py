@@ -54,6 +54,24 @@ def length_overflows(df: DataFrame, table: str, limits: Mapping[str, int]) -> Da
     return df.agg(*aggs).select(F.lit(table).alias("table_name"), F.inline(F.array(*structs)))
 
 
+def out_of_range(df: DataFrame, table: str, targets: Mapping[str, str]) -> DataFrame:
+    """Per column: non-NULL values that do not fit a target type (``try_cast`` gives NULL)."""
+    cols = list(targets)
+    aggs = [
+        F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(targets[c]).isNull()).alias(f"__x{i}")
+        for i, c in enumerate(cols)
+    ]
+    structs = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.lit(targets[c]).alias("target_type"),
+            F.col(f"__x{i}").cast("bigint").alias("bad_rows"),
+        )
+        for i, c in enumerate(cols)
+    ]
+    return df.agg(*aggs).select(F.lit(table).alias("table_name"), F.inline(F.array(*structs)))
+
+
 def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One-row count of rows whose key has a NULL part or occurs more than once."""
     has_null = F.lit(False)

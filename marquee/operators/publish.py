@@ -169,3 +169,28 @@ def read_text_file(spark: SparkSession, path: str) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def source_fingerprint(df: DataFrame) -> list[list]:
+    """Path, size and modification time of every file ``df`` reads."""
+    spark = df.sparkSession
+    out = []
+    for f in sorted(df.inputFiles()):
+        fs, p = _fs(spark, f)
+        status = fs.getFileStatus(p)
+        out.append([f, int(status.getLen()), int(status.getModificationTime())])
+    return out
+
+
+def reuse_or_build(spark: SparkSession, root: str, source: DataFrame, build) -> DataFrame:
+    """Read the table at ``root`` if it was built from the same files as ``source``.
+
+    Otherwise ``build()`` is published there with the source's fingerprint,
+    so a derived table (an index, a layout) is rebuilt only when its source
+    changed.
+    """
+    fingerprint = source_fingerprint(source)
+    entry = current_entry(spark, root)
+    if entry is not None and entry.get("source") == fingerprint:
+        return spark.read.parquet(f"{root.rstrip('/')}/{entry['data']}")
+    return publish_table(build(), root, extra={"source": fingerprint})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalogue
-from marquee.operators.publish import current_entry, publish_table
+from marquee.operators.publish import current_entry, reuse_or_build
 from marquee.operators.search import (
     analyse_query,
     match_all,
@@ -41,14 +41,18 @@ def title_text_search(spark: SparkSession, folder: str, query: str = DEFAULT_QUE
 def build_title_index(spark: SparkSession, folder: str, index_root: str) -> DataFrame:
     """Write the title postings, clustered by lexeme, as a published table.
 
-    The entry records the media files it was built from, so a reader can
-    tell when the index no longer matches the table.
+    The entry records the media files it was built from (path, size and
+    modification time); building again over unchanged files reuses it, and
+    a changed table triggers a rebuild.
     """
     media = Catalogue(spark, folder).media
-    post = postings(_titles(spark, folder), ["id", "title"], "title").select("lexeme", "id", "title", "positions")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = post.repartitionByRange(n, "lexeme").sortWithinPartitions("lexeme", "id")
-    return publish_table(ordered, index_root, extra={"source": sorted(media.inputFiles())})
+
+    def build() -> DataFrame:
+        post = postings(_titles(spark, folder), ["id", "title"], "title").select("lexeme", "id", "title", "positions")
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return post.repartitionByRange(n, "lexeme").sortWithinPartitions("lexeme", "id")
+
+    return reuse_or_build(spark, index_root, media, build)
 
 
 def title_search_index(spark: SparkSession, folder: str, index_root: str | None = None) -> DataFrame:
@@ -61,7 +65,7 @@ def search_title_index(spark: SparkSession, index: DataFrame, query: str) -> Dat
     return match_all(index, ["id", "title"], analyse_query(spark, query))
 
 
-def index_source(spark: SparkSession, index_root: str) -> list[str] | None:
+def index_source(spark: SparkSession, index_root: str) -> list | None:
     entry = current_entry(spark, index_root)
     return None if entry is None else entry.get("source")
 
@@ -72,11 +76,12 @@ def trigram_name_search(
     """Case-insensitive substring search on names through a trigram postings table."""
     people = Catalogue(spark, folder).person.filter(F.col("name").isNotNull()).select("id", "name").distinct()
     root = index_root or scratch_dir(spark, "name-trigrams")
-    post = publish_table(
-        trigram_postings(people, ["id", "name"], "name").repartitionByRange(
-            int(spark.conf.get("spark.sql.shuffle.partitions")), "trigram"
-        ).sortWithinPartitions("trigram"),
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    post = reuse_or_build(
+        spark,
         root,
+        Catalogue(spark, folder).person,
+        lambda: trigram_postings(people, ["id", "name"], "name").repartitionByRange(n, "trigram").sortWithinPartitions("trigram"),
     )
     return substring_search(people, post, ["id", "name"], "name", needle)
 

@@ -37,3 +37,18 @@ def test_check_rule_null_passes(spark):
     df = spark.createDataFrame([(1, 1800), (2, None), (3, 1900)], "id int, y int")
     assert [r.id for r in failing_rows(df, F.col("y") >= 1850).collect()] == [1]
     assert lk.check_release_year is not None
+
+
+def test_out_of_range(spark):
+    from marquee.operators.constraints import out_of_range
+
+    df = spark.createDataFrame([(1, "7"), (40000, "x"), (None, None)], "n bigint, s string")
+    got = {r.column_name: r.bad_rows for r in out_of_range(df, "t", {"n": "smallint", "s": "int"}).collect()}
+    assert got == {"n": 1, "s": 1}
+
+
+def test_sql_label_function(spark):
+    from marquee.functions.text import register_sql_functions
+
+    register_sql_functions(spark)
+    assert spark.sql("select title_year('E.T.', 1982)").first()[0] == "E.T. (1982)"

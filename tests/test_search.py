@@ -79,3 +79,13 @@ def test_trigram_equals_scan(spark, medium, workdir, needle):
     names = duck(medium).execute("select distinct id, name from person where name is not null").fetchall()
     want = sorted((i, n) for i, n in names if needle.lower() in n.lower())
     assert got == want
+
+
+def test_index_reused_while_source_unchanged(spark, medium, workdir):
+    from marquee.operators.publish import current_entry
+
+    root = f"{workdir}/idx-reuse"
+    se.title_search_index(spark, medium, index_root=root)
+    first = current_entry(spark, root)["data"]
+    se.title_search_index(spark, medium, index_root=root)
+    assert current_entry(spark, root)["data"] == first

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.catalog import TableSpec
 
@@ -128,6 +129,18 @@ def failing_rows(df: DataFrame, rule: Column) -> DataFrame:
     return df.filter(~F.coalesce(rule, F.lit(True)))
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _common_key_type(frames_and_cols) -> str:
+    """bigint when every key column is integral (cheaper to hash and compare), else string."""
+    for df, cols in frames_and_cols:
+        for c in cols:
+            if not isinstance(df.schema[c].dataType, _INTEGRAL):
+                return "string"
+    return "bigint"
+
+
 def key_report(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
     """Primary-key violations of all tables in one shuffle.
 
@@ -136,11 +149,12 @@ def key_report(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> D
     key has a NULL part, are the violations.
     """
     parts = []
+    kind = _common_key_type([(tables[s.name], s.primary_key) for s in specs if s.primary_key])
     for spec in specs:
         if not spec.primary_key:
             continue
         df = tables[spec.name]
-        key = F.array(*[F.col(k).cast("string") for k in spec.primary_key])
+        key = F.array(*[F.col(k).cast(kind) for k in spec.primary_key])
         has_null = F.lit(False)
         for k in spec.primary_key:
             has_null = has_null | F.col(k).isNull()
@@ -176,13 +190,18 @@ def reference_report(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]
     parent, and one anti join on (parent, key) finds the orphans.
     """
     children, parents = [], {}
+    pairs = []
+    for spec in specs:
+        for fk in spec.foreign_keys:
+            pairs += [(tables[spec.name], fk.columns), (tables[fk.parent], fk.parent_columns)]
+    kind = _common_key_type(pairs)
     for spec in specs:
         for fk in spec.foreign_keys:
             (col,), (pcol,) = fk.columns, fk.parent_columns
             children.append(
                 tables[spec.name]
                 .filter(F.col(col).isNotNull())
-                .groupBy(F.col(col).cast("string").alias("key"))
+                .groupBy(F.col(col).cast(kind).alias("key"))
                 .agg(F.count(F.lit(1)).alias("n"))
                 .select(
                     F.lit(spec.name).alias("table_name"),
@@ -193,7 +212,7 @@ def reference_report(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]
                 )
             )
             parents[f"{fk.parent}.{pcol}"] = tables[fk.parent].select(
-                F.lit(f"{fk.parent}.{pcol}").alias("parent"), F.col(pcol).cast("string").alias("key")
+                F.lit(f"{fk.parent}.{pcol}").alias("parent"), F.col(pcol).cast(kind).alias("key")
             )
     child_keys = union_all(children)
     parent_keys = union_all(list(parents.values())).filter(F.col("key").isNotNull()).distinct()

@@ -113,8 +113,8 @@ def insert_through_movie_view(wh: Warehouse, batch: DataFrame, order: Sequence[s
     checked = ruled.withColumn("accepted", F.coalesce(F.col("media_type") == "movie", F.lit(False)))
     accepted, new_last = assign_serial(checked.filter("accepted"), [F.col(c) for c in order], last)
     rejected = checked.filter(~F.col("accepted")).withColumn("id", F.lit(None).cast("bigint"))
-    result = accepted.unionByName(rejected)
-    frozen = result.cache()
+    # Positions are frozen inside assign_serial, so recomputing this is repeatable.
+    frozen = accepted.unionByName(rejected)
     insert = frozen.filter("accepted").select(
         "id", "title", F.col("year").alias("release_year"), "media_type"
     )

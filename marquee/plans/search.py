@@ -9,6 +9,7 @@ from marquee.catalog import Catalogue
 from marquee.operators.publish import current_entry, reuse_or_build
 from marquee.operators.search import (
     analyse_query,
+    lexemes,
     match_all,
     postings,
     substring_search,
@@ -34,8 +35,11 @@ def title_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def title_text_search(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """Titles whose lexemes include every lexeme of a plain-text query (full scan)."""
     terms = analyse_query(spark, query)
-    post = postings(_titles(spark, folder), ["id", "title"], "title")
-    return match_all(post, ["id", "title"], terms)
+    if not terms:
+        return _titles(spark, folder).limit(0)
+    # Only occurrences of the query's lexemes matter: filter before grouping.
+    hits = lexemes(_titles(spark, folder), "title").filter(F.col("lexeme").isin(terms))
+    return match_all(hits, ["id", "title"], terms)
 
 
 def build_title_index(spark: SparkSession, folder: str, index_root: str) -> DataFrame:

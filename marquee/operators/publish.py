@@ -95,12 +95,17 @@ def current_entry(spark: SparkSession, root: str) -> dict | None:
     return None if latest is None else latest[1]
 
 
+def entry_paths(root: str, entry: dict) -> list[str]:
+    """Data locations of a published version: its own folder, or every part of an append chain."""
+    return list(entry.get("parts") or [f"{root.rstrip('/')}/{entry['data']}"])
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The published version of the table at ``root``, or None if there is none."""
     entry = current_entry(spark, root)
     if entry is None:
         return None
-    return spark.read.parquet(f"{root.rstrip('/')}/{entry['data']}")
+    return spark.read.parquet(*entry_paths(root, entry))
 
 
 def publish_table(
@@ -110,13 +115,18 @@ def publish_table(
     expected_rows: int | None = None,
     extra: dict | None = None,
     writer=None,
+    keep_parts: list[str] | None = None,
+    kept_rows: int = 0,
 ) -> DataFrame:
     """Write ``df`` as the next version of ``root`` and switch readers to it.
 
     The row count is observed while writing and checked against the files
     read back (and ``expected_rows`` when given) before the switch.
     ``writer`` may adjust the ``DataFrameWriter`` (partitioning, sorting,
-    file size).  Returns the published rows read back.
+    file size).  With ``keep_parts`` the new files are an append: the
+    version is those earlier locations (holding ``kept_rows`` rows) plus the
+    new folder, so nothing already written is copied.  Returns the
+    published rows read back.
     """
     spark = df.sparkSession
     log = VersionLog(spark, root)
@@ -138,8 +148,13 @@ def publish_table(
             f"refusing to publish {root}: wrote {written} rows, read back {read_rows}, expected {expected_rows}"
         )
     entry = {"data": name, "rows": written}
+    if keep_parts is not None:
+        entry["parts"] = [*keep_parts, target]
+        entry["rows"] = kept_rows + written
     entry.update(extra or {})
     log.append(entry)
+    if keep_parts is not None:
+        return spark.read.parquet(*entry["parts"])
     return back
 
 
@@ -192,5 +207,5 @@ def reuse_or_build(spark: SparkSession, root: str, source: DataFrame, build) ->
     fingerprint = source_fingerprint(source)
     entry = current_entry(spark, root)
     if entry is not None and entry.get("source") == fingerprint:
-        return spark.read.parquet(f"{root.rstrip('/')}/{entry['data']}")
+        return spark.read.parquet(*entry_paths(root, entry))
     return publish_table(build(), root, extra={"source": fingerprint})

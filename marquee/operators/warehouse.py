@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.catalog import read_table
-from marquee.operators.publish import current_entry, load_value, publish_table, read_current, store_value
+from marquee.catalog import read_table, table_path
+from marquee.operators.publish import (
+    current_entry,
+    entry_paths,
+    load_value,
+    publish_table,
+    read_current,
+    store_value,
+)
 
 
 class Warehouse:
@@ -42,8 +49,26 @@ class Warehouse:
         return {"table": name, "base_files": sorted(df.inputFiles())}
 
     def publish(self, name: str, df: DataFrame, **kwargs) -> DataFrame:
+        """Replace ``name`` with the rows of ``df`` (a complete new version)."""
         return publish_table(df, self.table_root(name), **kwargs)
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to ``name`` without rewriting what is already there.
+
+        Only the new rows are written; the new version lists the earlier
+        locations plus the new folder, and readers switch to it at once.
+        """
+        entry = current_entry(self.spark, self.table_root(name))
+        if entry is not None:
+            parts, kept = entry_paths(self.table_root(name), entry), int(entry["rows"])
+        else:
+            base = read_table(self.spark, self.base, name)
+            parts, kept = [table_path(self.base, name)], base.count()
+        added = rows.count()
+        return publish_table(
+            rows, self.table_root(name), expected_rows=added, keep_parts=parts, kept_rows=kept
+        )
+
     # Key counters -----------------------------------------------------
     def _counter_root(self, table: str) -> str:
         return f"{self.root}/_counters/{table}"

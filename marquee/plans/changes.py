@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import SPECS
+from marquee.operators.relational import conform
 from marquee.operators.keys import MAX_BIGINT, assign_identity, assign_serial, assign_stepped
 from marquee.operators.warehouse import Warehouse
 from marquee.session import scratch_dir
@@ -70,19 +71,10 @@ def identity_insert(
 def insert_rows(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Append rows giving only some columns; missing columns become NULL.
 
-    Publishes the appended table and returns it read back.
+    Only the new rows are written; the appended table is published in one
+    switch and returned read back.
     """
-    spec = SPECS[table]
-    current = wh.read(table)
-    aligned = rows.select(
-        *[
-            (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in spec.schema.fields
-        ]
-    )
-    before = current.count()
-    added = aligned.count()
-    return wh.publish(table, current.unionByName(aligned), expected_rows=before + added)
+    return wh.append(table, conform(rows, SPECS[table]))
 
 
 def insert_values(wh: Warehouse, batch: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -118,16 +110,7 @@ def insert_through_movie_view(wh: Warehouse, batch: DataFrame, order: Sequence[s
     insert = frozen.filter("accepted").select(
         "id", "title", F.col("year").alias("release_year"), "media_type"
     )
-    current = wh.read("media")
-    spec = SPECS["media"]
-    aligned = insert.select(
-        *[
-            (F.col(f.name) if f.name in insert.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in spec.schema.fields
-        ]
-    )
-    expected = current.count() + aligned.count()
-    wh.publish("media", current.unionByName(aligned), expected_rows=expected)
+    insert_rows(wh, "media", insert)
     wh.set_last_id("media", new_last)
     return frozen
 

@@ -50,3 +50,22 @@ def test_view_rule_cases(spark):
     assert [r[0] for r in rows.select(shown).collect()] == [False, True, False]
     ruled = changes.default_media_type(rows)
     assert [r[0] for r in ruled.select(shown).collect()] == [True, True, False]
+
+
+def test_appends_write_only_new_rows_and_compaction_merges(spark, medium, workdir):
+    from marquee.operators.layout import compact
+    from marquee.operators.publish import current_entry
+
+    root = f"{workdir}/wh"
+    wh = Warehouse(spark, root, medium)
+    # Made-up new people for the append.
+    new = spark.createDataFrame([(10**9, "New Person"), (10**9 + 1, "Another One")], "id bigint, name string")
+    changes.insert_rows(wh, "person", new)
+    changes.insert_rows(wh, "person", new.selectExpr("id + 2 as id", "name"))
+    entry = current_entry(spark, f"{root}/person")
+    assert len(entry["parts"]) == 3
+    total = duck(medium).execute("select count(*) from person").fetchall()[0][0] + 4
+    assert entry["rows"] == total and wh.read("person").count() == total
+    compact(wh.read("person"), wh.table_root("person"))
+    after = current_entry(spark, f"{root}/person")
+    assert "parts" not in after and wh.read("person").count() == total

@@ -9,7 +9,7 @@ counters live beside the tables under ``root/_counters/<table>``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import read_table, table_path
@@ -69,6 +69,38 @@ class Warehouse:
             rows, self.table_root(name), expected_rows=added, keep_parts=parts, kept_rows=kept
         )
 
+    def rewrite_files(self, name: str, touched: Column, rewrite) -> tuple[DataFrame, int]:
+        """Copy-on-write: rewrite only the files holding rows where ``touched`` is true.
+
+        ``rewrite`` maps the rows of those files to their replacement (drop
+        rows for a delete, change them for an update).  Untouched files stay
+        in the new version as they are.  Returns the table read back and the
+        number of rows that were in rewritten files.
+        """
+        current = self.read(name)
+        jvm = self.spark.sparkContext._jvm
+
+        def norm(path: str) -> str:
+            return jvm.org.apache.hadoop.fs.Path(path).toString()
+
+        files = {norm(f): f for f in current.inputFiles()}
+        hit = {
+            norm(r.f)
+            for r in current.filter(touched).select(F.col("_metadata.file_path").alias("f")).distinct().collect()
+        }
+        if not hit:
+            return current, 0
+        keep = [orig for key, orig in sorted(files.items()) if key not in hit]
+        hit_paths = [files.get(h, h) for h in sorted(hit)]
+        old_rows = current.count()
+        in_hit = self.spark.read.schema(current.schema).parquet(*hit_paths)
+        moved = in_hit.count()
+        replacement = rewrite(in_hit)
+        back = publish_table(
+            replacement, self.table_root(name), keep_parts=keep, kept_rows=old_rows - moved
+        )
+        return back, moved
+
     # Key counters -----------------------------------------------------
     def _counter_root(self, table: str) -> str:
         return f"{self.root}/_counters/{table}"

@@ -121,26 +121,35 @@ def delete_where(
     """Delete the acting credits of the given titles; return the deleted rows.
 
     A row is deleted only when its condition is true (a NULL media_id is
-    kept).  The kept rows are published as the new ``play`` in one switch.
+    kept).  Only the files holding deleted rows are rewritten (without
+    them); the new ``play`` is published in one switch and its row count is
+    checked against the original minus the deleted rows.
     """
     wh = _warehouse(spark, folder, root)
     play = wh.read("play")
     cond = F.coalesce(F.col("media_id").isin(list(media_ids)), F.lit(False))
-    kept = play.filter(~cond)
     deleted = play.filter(cond)
     total = play.count()
     n_deleted = deleted.count()
-    wh.publish("play", kept, expected_rows=total - n_deleted)
+    table, _ = wh.rewrite_files("play", cond, lambda rows: rows.filter(~cond))
+    if table.count() != total - n_deleted:
+        raise RuntimeError("delete changed more rows than it matched")
     return deleted
 
 
 def update_returning(
     spark: SparkSession, folder: str, media_id: int = 9, media_type: str = "tvMovie", root: str | None = None
 ) -> DataFrame:
-    """Set a new media type on every row of one media id; return the changed rows."""
+    """Set a new media type on every row of one media id; return the changed rows.
+
+    Only the files holding that id are rewritten; the rest of the table is
+    carried into the new version untouched.
+    """
     wh = _warehouse(spark, folder, root)
-    media = wh.read("media")
     hit = F.coalesce(F.col("id") == media_id, F.lit(False))
-    updated = media.withColumn("media_type", F.when(hit, F.lit(media_type)).otherwise(F.col("media_type")))
-    table = wh.publish("media", updated, expected_rows=media.count())
+    table, _ = wh.rewrite_files(
+        "media",
+        hit,
+        lambda rows: rows.withColumn("media_type", F.when(hit, F.lit(media_type)).otherwise(F.col("media_type"))),
+    )
     return table.filter(F.col("id") == media_id)

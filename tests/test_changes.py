@@ -69,3 +69,16 @@ def test_appends_write_only_new_rows_and_compaction_merges(spark, medium, workdi
     compact(wh.read("person"), wh.table_root("person"))
     after = current_entry(spark, f"{root}/person")
     assert "parts" not in after and wh.read("person").count() == total
+
+
+def test_delete_rewrites_only_touched_files(spark, medium, workdir):
+    from marquee.operators.publish import current_entry
+
+    root = f"{workdir}/wh"
+    wh = Warehouse(spark, root, medium)
+    # Spread play over many files first, so a delete touches only some.
+    wh.publish("play", wh.read("play").repartition(16, "media_id"))
+    changes.delete_where(spark, medium, [9], root=root)
+    entry = current_entry(spark, f"{root}/play")
+    assert 1 < len(entry["parts"]) <= 16
+    assert_matches(wh.read("play"), "select * from play where not coalesce(media_id = 9, false)", medium)

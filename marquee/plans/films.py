@@ -88,10 +88,16 @@ def career_frame(
 ) -> DataFrame:
     people = person if names is None else select_people(person, names)
     base = people.select("id", "name", "birth_year").distinct()
-    years = media_years(media)
     chosen = None if names is None else people
-    acting = credit_summary(_restrict(play, "actor_id", chosen), "actor_id", years, "a")
-    directing = credit_summary(_restrict(directed, "director_id", chosen), "director_id", years, "d")
+    plays = _restrict(play, "actor_id", chosen)
+    directs = _restrict(directed, "director_id", chosen)
+    if chosen is not None:
+        # A few people touch few titles: summarise only the media they credit.
+        touched = plays.select("media_id").unionByName(directs.select("media_id")).distinct()
+        media = media.join(touched, media["id"] == touched["media_id"], "left_semi")
+    years = media_years(media)
+    acting = credit_summary(plays, "actor_id", years, "a")
+    directing = credit_summary(directs, "director_id", years, "d")
     out = _attach(_attach(base, acting, "a"), directing, "d")
     return out.select(
         "id", "name", "birth_year",

@@ -190,8 +190,19 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a folder holding ``<name>.parquet`` per table."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one table of a folder.
+
+    The folder holds either ``<name>.parquet`` per table, or tables published
+    by this library (``<name>/_log``), whose current version is read.
+    """
+    from marquee.operators.publish import path_exists, read_current
+
+    path = table_path(folder, name)
+    if not path_exists(spark, path):
+        published = f"{folder.rstrip('/')}/{name}"
+        if path_exists(spark, f"{published}/_log"):
+            return read_current(spark, published)
+    return spark.read.parquet(path)
 
 
 class Catalogue:

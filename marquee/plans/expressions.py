@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 from marquee.catalog import Catalogue
 from marquee.functions.dates import (
     age_in_days,
-    format_long_date,
-    format_long_date_fr,
     parse_date_style,
+    to_char,
     years_before,
 )
 from marquee.functions.text import loose_label, strict_label, title_year
@@ -49,7 +48,12 @@ def birthdate_formatted(spark: SparkSession, folder: str) -> DataFrame:
     """Birth dates written out in lower-case English and in French."""
     p = Catalogue(spark, folder).person
     d = F.col("birthdate")
-    return p.select("id", "birthdate", format_long_date(d).alias("text_en"), format_long_date_fr(d).alias("text_fr"))
+    return p.select(
+        "id",
+        "birthdate",
+        to_char(d, "FMday DD FMmonth YYYY").alias("text_en"),
+        to_char(d, "TMday DD TMmonth YYYY", "fr").alias("text_fr"),
+    )
 
 
 def parse_birthdate_frame(texts: DataFrame, style: str = "DMY") -> DataFrame:

@@ -120,3 +120,23 @@ def test_array_functions(spark):
     got = {r.id: r.c for r in df.select("id", contains_all(F.col("g"), F.array(F.lit("War"), F.lit("Drama"), F.lit("War"))).alias("c")).collect()}
     assert got == {1: True, 2: True, 3: None}
     assert df.select(as_text(F.col("g"))).first()[0] == "{Drama,War,Action}"
+
+
+def test_to_char_templates(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.functions.dates import to_char
+
+    df = spark.createDataFrame([(dt.date(1930, 8, 5),), (None,)], "d date")
+    r = df.select(
+        to_char(F.col("d"), "FMday DD FMmonth YYYY").alias("a"),
+        to_char(F.col("d"), "TMday DD TMmonth YYYY", "fr").alias("b"),
+        to_char(F.col("d"), "Day, DD Mon YYYY").alias("c"),
+        to_char(F.col("d"), "YYYY-MM-DD").alias("e"),
+        to_char(F.col("d"), "FMDD/FMMM").alias("f"),
+    ).collect()
+    assert (r[0].a, r[0].b) == ("tuesday 05 august 1930", "mardi 05 août 1930")
+    assert r[0].c == "Tuesday  , 05 Aug 1930" and r[0].e == "1930-08-05" and r[0].f == "5/8"
+    assert r[1].a is None
+    with pytest.raises(ValueError):
+        to_char(F.col("d"), "QQ")

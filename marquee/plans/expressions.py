@@ -127,3 +127,8 @@ PERSON_DISPLAY_NAME_SQL = """select id, name || ' (' || birth_year || ')' as str
 PERSON_EXISTS_SQL = """select l.name, (select count(*) from person p where p.name = l.name) as n_matches,
  (select count(*) from person p where p.name = l.name) > 0 as found
  from (values ('Veminel Wynissto'), ('Nobody Here'), ('unny garash')) l(name)"""
+BIRTHDATE_FORMATTED_SQL = """select id, birthdate, lower(strftime(birthdate, '%A %d %B %Y')) as text_en,
+ ['dimanche','lundi','mardi','mercredi','jeudi','vendredi','samedi'][dayofweek(birthdate) + 1] || ' ' ||
+ strftime(birthdate, '%d') || ' ' ||
+ ['janvier','février','mars','avril','mai','juin','juillet','août','septembre','octobre','novembre','décembre'][month(birthdate)]
+ || ' ' || strftime(birthdate, '%Y') as text_fr from person"""

@@ -21,6 +21,7 @@ CASES = [
     (ex.media_labels, ex.MEDIA_LABELS_SQL),
     (ex.media_decade_hours, ex.MEDIA_DECADE_HOURS_SQL),
     (ex.person_age_days, ex.PERSON_AGE_DAYS_SQL),
+    (ex.birthdate_formatted, ex.BIRTHDATE_FORMATTED_SQL),
     (ex.recent_movies, ex.RECENT_MOVIES_SQL),
     (ex.born_years_ago, ex.BORN_YEARS_AGO_SQL),
     (ex.births_by_year_month, ex.BIRTHS_BY_YEAR_MONTH_SQL),

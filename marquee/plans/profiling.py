@@ -283,3 +283,61 @@ SELECTIVITY_EXACT_SQL = """select 'media' as table_name, 'media_type' as column_
  count(distinct media_type) as n_distinct, count(media_type) as n_values, count(*) as n_rows,
  count(distinct media_type)::double / nullif(count(media_type), 0) as sel_values,
  count(distinct media_type)::double / nullif(count(*), 0) as sel_rows from media"""
+
+
+def _distinct_sql(names: Sequence[str]) -> str:
+    from marquee.catalog import SPECS
+
+    return "\nunion all\n".join(
+        f"select '{t}' as table_name, '{f.name}' as column_name, count(distinct \"{f.name}\") as d, count(*) as r from {t}"
+        for t in names
+        for f in SPECS[t].schema.fields
+    )
+
+
+_SIGNED = f"""
+with p as ({_distinct_sql(CATALOGUE_NAMES)})
+select table_name, column_name, r,
+  case when r > 0 and d::double / r > 0.1 then -(d::double / r) else d::double end as n_distinct from p
+"""
+
+SIGNED_N_DISTINCT_SQL = f"select table_name, column_name, n_distinct from ({_SIGNED})"
+
+SELECTIVITY_RANKING_SQL = f"""
+with s as ({_SIGNED}),
+c as (select *, case when n_distinct > 0 then n_distinct::bigint else round(-n_distinct * r)::bigint end as distinct_count from s),
+k as (select *, case when r > 0 then round(distinct_count::decimal(38,10) / r, 4)::decimal(10,4) end as selectivity from c)
+select table_name, column_name, n_distinct, distinct_count, selectivity,
+  (rank() over (order by selectivity desc nulls last))::int as rank from k
+"""
+
+INDEX_ADVICE_SQL = f"""
+with s as ({_SIGNED})
+select table_name, column_name, 'A' as scale, n_distinct,
+  case when n_distinct > 0 then 'poor' when n_distinct < -0.5 then 'high' when n_distinct < -0.1 then 'medium'
+       else 'special' end as label from s
+union all
+select table_name, column_name, 'B', n_distinct,
+  case when n_distinct > 0 then 'poor' when n_distinct <= -0.99 then 'excellent' when n_distinct < -0.3 then 'good'
+       when n_distinct < -0.01 then 'evaluate' else 'special' end from s
+"""
+
+
+def _common_values_sql(names: Sequence[str], k: int) -> str:
+    from marquee.catalog import SPECS
+
+    cells = "\nunion all\n".join(
+        f"select '{t}' as table_name, '{f.name}' as column_name, \"{f.name}\"::varchar as value,"
+        f" (select count(*) from {t}) as total from {t} where \"{f.name}\" is not null"
+        for t in names
+        for f in SPECS[t].schema.fields
+    )
+    return f"""
+with c as ({cells}),
+g as (select table_name, column_name, value, count(*) as n, any_value(total) as total from c group by 1, 2, 3),
+r as (select *, row_number() over (partition by table_name, column_name order by n desc, value) as rank from g)
+select table_name, column_name, rank::int as rank, value, n::double / total as freq from r where rank <= {k}
+"""
+
+
+MOST_COMMON_VALUES_SQL = _common_values_sql(("person", "media"), 10)

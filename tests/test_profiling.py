@@ -8,6 +8,10 @@ from tests.oracle import assert_matches, duck
 CASES = [
     (pr.profile_columns, pr.PROFILE_COLUMNS_SQL),
     (pr.selectivity_exact, pr.SELECTIVITY_EXACT_SQL),
+    (pr.signed_n_distinct, pr.SIGNED_N_DISTINCT_SQL),
+    (pr.selectivity_ranking, pr.SELECTIVITY_RANKING_SQL),
+    (pr.index_advice, pr.INDEX_ADVICE_SQL),
+    (pr.most_common_values, pr.MOST_COMMON_VALUES_SQL),
     (wl.statement_stats, wl.STATEMENT_STATS_SQL),
     (wl.workload_by_user, wl.WORKLOAD_BY_USER_SQL),
     (wl.session_span_per_user, wl.SESSION_SPAN_PER_USER_SQL),

@@ -60,7 +60,7 @@ def test_percent_of_total_and_groups(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "g string, v int")
     got = {r.v: r.percent for r in R.percent_of_total(df, "v").collect()}
     assert got[2] == Decimal("50.00") and got[1] == Decimal("25.00")
-    # Salaries by department, as pictured in the course's window example.
+    # Made-up salaries by department, with ties inside a department.
     sal = spark.createDataFrame(
         [("develop", 8, 6000), ("develop", 10, 5200), ("develop", 11, 5200), ("develop", 9, 4500),
          ("develop", 7, 4200), ("personnel", 2, 3900), ("personnel", 5, 3500), ("sales", 1, 5000),

@@ -47,6 +47,41 @@ def person_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return versions.join(per_id, "id").select(*cols, "copies", "id_rows", "id_versions")
 
 
+SERIES_TYPES = ("tvSeries", "tvMiniSeries")
+
+
+def episode_link_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Series-to-episode links that point nowhere, at themselves, or from a non-series.
+
+    One row per problem link (repeats kept) with a flag per issue.  Media
+    are first reduced to one row per id (exists, is a series), so each link
+    joins at most one row on each side; links of long-running series are
+    skewed on series_id, which AQE splits.
+    """
+    c = Catalogue(spark, folder)
+    kinds = c.media.groupBy("id").agg(
+        F.max(F.coalesce(F.col("media_type").isin(*SERIES_TYPES), F.lit(False))).alias("is_series")
+    )
+    series = kinds.select(F.col("id").alias("s_id"), F.col("is_series"))
+    episodes = kinds.select(F.col("id").alias("e_id"))
+    links = c.have_episode.join(series, c.have_episode["series_id"] == series["s_id"], "left").join(
+        episodes, F.col("episode_id") == episodes["e_id"], "left"
+    )
+    flagged = links.select(
+        "series_id",
+        "episode_id",
+        "season_number",
+        "episode_number",
+        F.col("s_id").isNull().alias("missing_series"),
+        F.col("e_id").isNull().alias("missing_episode"),
+        (F.col("series_id") == F.col("episode_id")).alias("self_link"),
+        (F.col("s_id").isNotNull() & ~F.col("is_series")).alias("series_not_a_series"),
+    )
+    return flagged.filter(
+        F.col("missing_series") | F.col("missing_episode") | F.col("self_link") | F.col("series_not_a_series")
+    )
+
+
 def _not_null_sql() -> str:
     parts = [
         f"select '{s.name}' as table_name, '{c}' as column_name, count(*) filter (where \"{c}\" is null) as null_rows from {s.name}"
@@ -101,3 +136,15 @@ with v as (select id, name, birthdate, birth_year, death_year, count(*) as copie
 i as (select id, sum(copies)::bigint as id_rows, count(*) as id_versions from v group by id having sum(copies) > 1)
 select v.*, i.id_rows, i.id_versions from v join i on i.id = v.id
 """
+
+EPISODE_LINK_ISSUES_SQL = """
+with k as (select id, bool_or(coalesce(media_type in ('tvSeries', 'tvMiniSeries'), false)) as is_series
+           from media group by id),
+f as (
+  select e.series_id, e.episode_id, e.season_number, e.episode_number,
+    s.id is null as missing_series, p.id is null as missing_episode,
+    e.series_id = e.episode_id as self_link, s.id is not null and not s.is_series as series_not_a_series
+  from have_episode e left join k s on s.id = e.series_id left join k p on p.id = e.episode_id
+)
+select * from f where missing_series or missing_episode or self_link or series_not_a_series
+"""

@@ -10,6 +10,7 @@ CASES = [
     (ig.oversize_values, ig.OVERSIZE_VALUES_SQL),
     (ig.validate_catalogue, ig.VALIDATE_CATALOGUE_SQL),
     (ig.person_key_violations, ig.PERSON_KEY_VIOLATIONS_SQL),
+    (ig.episode_link_issues, ig.EPISODE_LINK_ISSUES_SQL),
 ]
 
 

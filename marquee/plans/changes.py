@@ -33,11 +33,14 @@ def realign_sequence(spark: SparkSession, folder: str, root: str | None = None)
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    rows = report.collect()  # one row per serial table
-    for r in rows:
+    frozen = report.cache()
+    for r in frozen.collect():  # one row per serial table
         wh.set_last_id(r.table_name, r.last_value)
-    out = [(r.table_name, r.last_value, wh.next_id(r.table_name)) for r in rows]
-    return spark.createDataFrame(out, "table_name string, last_value bigint, next_value bigint")
+    return frozen.select(
+        "table_name",
+        F.col("last_value").cast("bigint").alias("last_value"),
+        F.coalesce(F.col("last_value") + 1, F.lit(1)).cast("bigint").alias("next_value"),
+    )
 
 
 def assign_ids(

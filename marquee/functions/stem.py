@@ -9,7 +9,10 @@ stay on the JVM.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -209,6 +212,11 @@ def stem(word: str) -> str:
     return w.replace("Y", "y")
 
 
+# Ship this module's code with the UDF, so executors need no installed copy
+# of the package to stem words.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @pandas_udf(StringType())
 def _stem_batch(words: pd.Series) -> pd.Series:
     return words.map(lambda w: None if w is None else stem(w))

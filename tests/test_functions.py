@@ -97,3 +97,19 @@ def test_scan_and_create_table(spark, medium, workdir):
     bad = spark.createDataFrame([(2, "x" * 151)], "id bigint, name string")
     with pytest.raises(ValueError):
         R.create_table(bad, "person", f"{workdir}/person2")
+
+
+def test_bucketed_numbering_equals_a_global_window(spark):
+    from pyspark.sql import Window
+
+    from marquee.operators.ranking import row_positions, value_ranks
+
+    rows = [(i % 17, i) for i in range(400)] + [(3, 1000 + i) for i in range(150)]
+    df = spark.createDataFrame(rows, "v int, id int")
+    got = {r.id: r.position for r in row_positions(df, [F.col("v"), F.col("id")], buckets=6).collect()}
+    want = {r.id: r.p for r in df.select("id", F.row_number().over(Window.orderBy("v", "id")).alias("p")).collect()}
+    assert got == want
+    ranks = {r["__value"]: (r.rank_min, r.rank_avg) for r in value_ranks(df, F.col("v"), buckets=5).collect()}
+    plain = df.select("v", F.rank().over(Window.orderBy("v")).alias("r"), F.count(F.lit(1)).over(Window.partitionBy("v")).alias("n"))
+    for r in plain.distinct().collect():
+        assert ranks[r.v] == (r.r, r.r + (r.n - 1) / 2)

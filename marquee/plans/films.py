@@ -91,10 +91,6 @@ def career_frame(
     chosen = None if names is None else people
     plays = _restrict(play, "actor_id", chosen)
     directs = _restrict(directed, "director_id", chosen)
-    if chosen is not None:
-        # A few people touch few titles: summarise only the media they credit.
-        touched = plays.select("media_id").unionByName(directs.select("media_id")).distinct()
-        media = media.join(touched, media["id"] == touched["media_id"], "left_semi")
     years = media_years(media)
     acting = credit_summary(plays, "actor_id", years, "a")
     directing = credit_summary(directs, "director_id", years, "d")

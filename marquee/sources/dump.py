@@ -31,6 +31,27 @@ def _decode(field: F.Column) -> F.Column:
     return F.when(field == F.lit("\\N"), F.lit(None)).otherwise(out)
 
 
+def checked_fields(line: F.Column, n: int, what: str) -> F.Column:
+    """The tab-separated fields of a line; a line with another field count fails the job.
+
+    Every output column is taken from this one guarded array, so the check
+    cannot be pruned away when only some columns are read.
+    """
+    fields = F.split(line, "\t", -1)
+    return F.when(
+        F.size(fields) != n, F.raise_error(F.concat(F.lit(f"expected {n} fields in {what}: "), line))
+    ).otherwise(fields)
+
+
+def strict_cast(text: F.Column, data_type, what: str) -> F.Column:
+    """Cast text to ``data_type``; text that does not convert fails the job (any ANSI setting)."""
+    value = text.try_cast(data_type)
+    return F.when(
+        text.isNotNull() & value.isNull(),
+        F.raise_error(F.concat(F.lit(f"cannot read {what} from: "), text)),
+    ).otherwise(value)
+
+
 def read_copy_block(spark: SparkSession, path: str, table: str, schema: T.StructType) -> DataFrame:
     """The rows of ``table`` from the COPY blocks of a dump file (or folder)."""
     lines = spark.read.text(path).select(
@@ -75,16 +96,10 @@ def read_copy_block(spark: SparkSession, path: str, table: str, schema: T.Struct
     inside = lines.join(
         F.broadcast(bounds), (F.col("file") == F.col("bfile")) & (F.col("pos") > start) & (F.col("pos") < end)
     )
-    fields = F.split(F.col("value"), "\t", -1)
-    checked = inside.select(
-        F.when(
-            F.size(fields) != len(columns),
-            F.raise_error(F.concat(F.lit(f"expected {len(columns)} fields in {table}: "), F.col("value"))),
-        ).alias("__check"),
-        fields.alias("__f"),
-    )
-    decoded = checked.select(
-        *[_decode(F.col("__f")[columns.index(f.name)]).cast(f.dataType).alias(f.name) for f in schema],
-        F.col("__check"),
+    fields = checked_fields(F.col("value"), len(columns), table)
+    return inside.select(
+        *[
+            strict_cast(_decode(fields[columns.index(f.name)]), f.dataType, f"{table}.{f.name}").alias(f.name)
+            for f in schema
+        ]
     )
-    return decoded.drop("__check")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.publish import read_text_file, write_text_file
-from marquee.sources.dump import _decode
+from marquee.sources.dump import _decode, checked_fields, strict_cast
 
 FORMATS = ("copy_text", "columnar")
 CONTENTS = ("schema", "data", "both")
@@ -47,15 +47,10 @@ def copy_lines(df: DataFrame) -> DataFrame:
 
 def parse_copy_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """COPY text lines back to typed rows; a wrong field count is an error."""
-    fields = F.split(F.col("value"), "\t", -1)
-    n = len(schema.fields)
-    checked = lines.select(
-        fields.alias("__f"),
-        F.when(F.size(fields) != n, F.raise_error(F.concat(F.lit(f"expected {n} fields: "), F.col("value")))).alias("__c"),
+    fields = checked_fields(F.col("value"), len(schema.fields), "a COPY line")
+    return lines.select(
+        *[strict_cast(_decode(fields[i]), f.dataType, f.name).alias(f.name) for i, f in enumerate(schema)]
     )
-    return checked.select(
-        *[_decode(F.col("__f")[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(schema)], "__c"
-    ).drop("__c")
 
 
 def export_tables(

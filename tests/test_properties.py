@@ -46,3 +46,12 @@ def test_delete_keeps_plus_deleted_is_input(spark, rows, ids):
     df = spark.createDataFrame(rows, "media_id int, actor_id int")
     cond = F.coalesce(F.col("media_id").isin(ids), F.lit(False))
     assert same_rows(df, df.filter(~cond).unionByName(df.filter(cond)))
+
+
+def test_copy_lines_with_wrong_field_count_fail(spark):
+    import pytest
+
+    lines = spark.createDataFrame([("1\tx\textra",)], "value string")
+    schema = spark.createDataFrame([], "id bigint, s string").schema
+    with pytest.raises(Exception):
+        parse_copy_lines(lines, schema).select("id").collect()

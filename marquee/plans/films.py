@@ -301,6 +301,21 @@ def billing_positions(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("media_id", "billing", "ordering", "actor_id", "character")
 
 
+
+def aka_title_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Alternative titles per region and language: titles covered, original markings, rows.
+
+    Copies of an aka row (same id) count once.  NULL region or language is a
+    group of its own.  Grouping is partial map-side, so the commonest
+    (NULL, NULL) group reaches the shuffle as one row per task.
+    """
+    aka = Catalogue(spark, folder).aka.dropDuplicates(["id"])
+    return aka.groupBy("region", "language").agg(
+        F.count_distinct("media_id").alias("n_titles"),
+        F.count_distinct(F.when(F.col("is_original"), F.col("media_id"))).alias("n_original_titles"),
+        F.count(F.lit(1)).alias("n_aka"),
+    )
+
 CAREER_SUMMARY_SQL = """
 with sel as (
   select distinct id, name, birth_year from person
@@ -411,3 +426,10 @@ BILLING_POSITIONS_SQL = """
 select media_id, row_number() over (partition by media_id order by ordering nulls last, actor_id,
   character nulls last)::int as billing, ordering, actor_id, character from play
 """
+
+AKA_TITLE_COVERAGE_SQL = """
+with a as (select * from (select *, row_number() over (partition by id) as k from aka) where k = 1)
+select region, language, count(distinct media_id) as n_titles,
+  count(distinct case when is_original then media_id end) as n_original_titles, count(*) as n_aka
+from a group by region, language
+"""

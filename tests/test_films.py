@@ -45,3 +45,4 @@ def test_top_actors(spark, medium):
 def test_added_reports(spark, medium):
     assert assert_matches(films.credits_by_decade(spark, medium), films.CREDITS_BY_DECADE_SQL, medium) > 0
     assert assert_matches(films.billing_positions(spark, medium), films.BILLING_POSITIONS_SQL, medium) > 0
+    assert assert_matches(films.aka_title_coverage(spark, medium), films.AKA_TITLE_COVERAGE_SQL, medium) > 0

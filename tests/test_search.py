@@ -89,3 +89,15 @@ def test_index_reused_while_source_unchanged(spark, medium, workdir):
     first = current_entry(spark, root)["data"]
     se.title_search_index(spark, medium, index_root=root)
     assert current_entry(spark, root)["data"] == first
+
+
+# Published Porter2 examples: word, stem.
+PORTER2_SAMPLES = """consign consign consigned consign consigning consign consignment consign consistency consist
+consistently consist consolation consol consolatory consolatori consolidated consolid consolingly consol
+conspicuously conspicu conspiracy conspiraci conspirators conspir constable constabl constancy constanc
+knackeries knackeri kneaded knead kneeling kneel knightly knight knitting knit knives knive knockers knocker""".split()
+
+
+def test_porter2_published_samples():
+    pairs = list(zip(PORTER2_SAMPLES[::2], PORTER2_SAMPLES[1::2]))
+    assert [(w, stem(w)) for w, _ in pairs] == pairs

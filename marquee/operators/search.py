@@ -76,18 +76,19 @@ def match_all(post: DataFrame, keys: list[str], terms: list[str], term_col: str
     )
 
 
-def trigrams(col: F.Column) -> F.Column:
-    """All substrings of three characters of a string (none if shorter)."""
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.char_length(col) - 2, F.lit(0))),
-        lambda i: F.substring(col, i, 3),
-    )
-
-
 def trigram_postings(docs: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """One row per (trigram of the lower-cased text, document); ``docs`` rows must be distinct."""
+    """One row per occurrence of a trigram (three characters) of the lower-cased text.
+
+    Start positions are exploded and each trigram is a plain ``substring``,
+    so the whole step stays in generated code.  Texts shorter than three
+    characters have no trigram.
+    """
     low = F.lower(F.col(text))
-    grams = docs.select(*keys, F.explode(F.array_distinct(trigrams(low))).alias("trigram"))
+    cols = list(dict.fromkeys([*keys, text]))
+    starts = docs.select(
+        *cols, F.explode(F.sequence(F.lit(1), F.greatest(F.char_length(low) - 2, F.lit(1)))).alias("__i")
+    )
+    grams = starts.select(*keys, F.substring(F.lower(F.col(text)), F.col("__i"), 3).alias("trigram"))
     return grams.filter(F.char_length("trigram") == 3)
 
 
@@ -108,5 +109,8 @@ def substring_search(
     if len(low_needle) < 3:
         return present.filter(rule).select(*cols).distinct()
     grams = sorted({low_needle[i : i + 3] for i in range(len(low_needle) - 2)})
+    if text in keys:
+        # Postings carry the text itself: recheck candidates without going back to the table.
+        return match_all(post, keys, grams, "trigram").filter(rule).select(*cols)
     candidates = match_all(post, keys, grams, "trigram")
     return present.join(candidates, keys, "left_semi").filter(rule).select(*cols).distinct()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalogue
-from marquee.operators.publish import current_entry, reuse_or_build
+from marquee.operators.publish import current_entry, reuse_or_build, source_fingerprint
 from marquee.operators.search import (
     analyse_query,
     lexemes,
@@ -16,7 +18,7 @@ from marquee.operators.search import (
     trigram_postings,
     vectors,
 )
-from marquee.session import scratch_dir
+from marquee.session import derived_dir
 
 DEFAULT_QUERY = "the last star wars"
 DEFAULT_NEEDLE = "garash"
@@ -59,9 +61,18 @@ def build_title_index(spark: SparkSession, folder: str, index_root: str) -> Data
     return reuse_or_build(spark, index_root, media, build)
 
 
+def _index_home(spark: SparkSession, purpose: str, source: DataFrame) -> str:
+    return derived_dir(spark, purpose, json.dumps(source_fingerprint(source)))
+
+
 def title_search_index(spark: SparkSession, folder: str, index_root: str | None = None) -> DataFrame:
-    """The inverted index of title lexemes, one posting per lexeme and title."""
-    return build_title_index(spark, folder, index_root or scratch_dir(spark, "title-index"))
+    """The inverted index of title lexemes, one posting per lexeme and title.
+
+    Without ``index_root`` the index lives in a folder named after the media
+    files it indexes, so building it again over the same files reuses it.
+    """
+    root = index_root or _index_home(spark, "title-index", Catalogue(spark, folder).media)
+    return build_title_index(spark, folder, root)
 
 
 def search_title_index(spark: SparkSession, index: DataFrame, query: str) -> DataFrame:
@@ -79,7 +90,7 @@ def trigram_name_search(
 ) -> DataFrame:
     """Case-insensitive substring search on names through a trigram postings table."""
     people = Catalogue(spark, folder).person.filter(F.col("name").isNotNull()).select("id", "name").distinct()
-    root = index_root or scratch_dir(spark, "name-trigrams")
+    root = index_root or _index_home(spark, "name-trigrams", Catalogue(spark, folder).person)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     post = reuse_or_build(
         spark,

@@ -10,6 +10,7 @@ created once per session; a cluster session without it is refused.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -46,6 +47,20 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def derived_dir(spark: SparkSession, purpose: str, key: str) -> str:
+    """A stable folder under the shared scratch root for a table derived from ``key``.
+
+    The same source (``key`` is its fingerprint) always maps to the same
+    folder, so a derived table such as a postings index is found again and
+    reused instead of rebuilt.
+    """
+    root = spark.conf.get(_SCRATCH_KEY, None)
+    if not root:
+        root = os.path.join(_strip_scheme(checkpoint_dir(spark)), "marquee-work")
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    return os.path.join(root, f"{purpose}-{digest}")
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

@@ -101,3 +101,16 @@ knackeries knackeri kneaded knead kneeling kneel knightly knight knitting knit k
 def test_porter2_published_samples():
     pairs = list(zip(PORTER2_SAMPLES[::2], PORTER2_SAMPLES[1::2]))
     assert [(w, stem(w)) for w, _ in pairs] == pairs
+
+
+def test_default_index_home_is_reused(spark, medium):
+    from marquee.operators.publish import current_entry
+    from marquee.plans.search import _index_home
+
+    from marquee.catalog import Catalogue
+
+    home = _index_home(spark, "title-index", Catalogue(spark, medium).media)
+    se.title_search_index(spark, medium)
+    first = current_entry(spark, home)["data"]
+    se.title_search_index(spark, medium)
+    assert current_entry(spark, home)["data"] == first

@@ -189,13 +189,19 @@ def most_common_values_approx(
     return common_values(_tables(spark, folder, names), k, approximate=True)
 
 
-def order_correlation(spark: SparkSession, folder: str, table: str = "media") -> DataFrame:
+def order_correlation(
+    spark: SparkSession, folder: str, table: str = "media", position_among: str = "all"
+) -> DataFrame:
     """Correlation between storage order and value order, per column.
 
     Storage position comes from each row's file and row index in that file,
-    numbered with range-bucketed positions; value ranks are mean ranks of
-    tied values, computed on distinct values with their counts.
+    numbered with range-bucketed positions: among all rows (``all``, the
+    default) or among the rows where the column is not NULL (``present``).
+    Value ranks are mean ranks of tied values, computed on distinct values
+    with their counts.
     """
+    if position_among not in ("all", "present"):
+        raise ValueError("position_among must be 'all' or 'present'")
     df = Catalogue(spark, folder).table(table)
     stored = df.select(
         "*",
@@ -206,7 +212,11 @@ def order_correlation(spark: SparkSession, folder: str, table: str = "media") ->
     parts = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        present = placed.filter(c.isNotNull()).select(c.alias("__v"), "__pos")
+        if position_among == "all":
+            present = placed.filter(c.isNotNull()).select(c.alias("__v"), "__pos")
+        else:
+            kept = stored.filter(c.isNotNull()).select(c.alias("__v"), "__file", "__row")
+            present = row_positions(kept, [F.col("__file"), F.col("__row")], "__pos").select("__v", "__pos")
         ranks = value_ranks(present, F.col("__v"), key="__v")
         joined = present.join(ranks, "__v")
         parts.append(

@@ -174,3 +174,17 @@ def test_slowest_statements(spark, medium):
     """).fetchall()
     assert len(rows) == len(want)
     assert [float(r.avg_time_ms) for r in rows] == pytest.approx([float(w[0]) for w in want])
+
+
+def test_order_correlation_positions_among_present_rows(spark, medium):
+    import numpy as np
+    import pandas as pd
+
+    got = {r.column_name: r.correlation for r in pr.order_correlation(spark, medium, position_among="present").collect()}
+    pdf = pd.read_parquet(f"{medium}/media.parquet")
+    for c in ("release_year", "duration_mn", "media_type"):
+        vals = pdf[c].dropna()
+        if pdf[c].dtype == object:
+            vals = vals.map(lambda s: s.encode("utf-32-be"))
+        want = np.corrcoef(np.arange(len(vals), dtype=float), pd.Series(vals.to_numpy()).rank().to_numpy())[0, 1]
+        assert got[c] == pytest.approx(want, abs=1e-9)

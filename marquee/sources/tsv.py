@@ -105,9 +105,8 @@ def load_directory(
             log.warning("no file for table %s at %s", spec.name, path)
             continue
         start = time.perf_counter()
-        table = warehouse.publish(spec.name, read_tsv(spark, path, spec.schema, multiline))
+        warehouse.publish(spec.name, read_tsv(spark, path, spec.schema, multiline))
         rows = warehouse.version(spec.name)["rows"]
         log.info("loaded %s: %d rows in %.2f s", spec.name, rows, time.perf_counter() - start)
         report.append((spec.name, rows))
-        del table
     return spark.createDataFrame(report, "table_name string, rows bigint")

@@ -113,3 +113,12 @@ def test_bucketed_numbering_equals_a_global_window(spark):
     plain = df.select("v", F.rank().over(Window.orderBy("v")).alias("r"), F.count(F.lit(1)).over(Window.partitionBy("v")).alias("n"))
     for r in plain.distinct().collect():
         assert ranks[r.v] == (r.r, r.r + (r.n - 1) / 2)
+
+
+def test_command_line_runner(spark, small, workdir):
+    from marquee.__main__ import main
+
+    out = f"{workdir}/careers"
+    main(["films.career_summary", small, "--param", 'names=["veminel wynissto"]', "--out", out])
+    rows = spark.read.parquet(out).collect()
+    assert [r.id for r in rows] == [7]

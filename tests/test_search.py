@@ -114,3 +114,23 @@ def test_default_index_home_is_reused(spark, medium):
     first = current_entry(spark, home)["data"]
     se.title_search_index(spark, medium)
     assert current_entry(spark, home)["data"] == first
+
+
+def test_stemmer_runs_where_the_package_is_not_installed(small, workdir):
+    """Executors may lack the package: the UDF must carry its own code."""
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from pyspark.sql import SparkSession\n"
+        "s = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "from marquee.plans.search import title_vectors\n"
+        "print('rows', len(title_vectors(s, %r).collect()))\n"
+    ) % (repo, small)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=workdir, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "rows " in done.stdout

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import fertility, mixing, packing, quality, tokens
+from marquee.llm import fertility, mixing, neardup, packing, quality, tokens
 from marquee.session import freeze
 
 
@@ -68,3 +68,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.with_score(docs, rules).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str, size: int = 2, percent: int = 80) -> DataFrame:
+    """The near-duplicate group of every document, by runs of ``size`` words."""
+    return neardup.near_duplicates(_read(spark, folder, "documents"), size, percent)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import fertility, mixing, neardup, packing, quality, tokens
+from marquee.llm import fertility, mixing, neardup, packing, quality, substrings, tokens
 from marquee.session import freeze
 
 
@@ -73,3 +73,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str, size: int = 2, percent: int = 80) -> DataFrame:
     """The near-duplicate group of every document, by runs of ``size`` words."""
     return neardup.near_duplicates(_read(spark, folder, "documents"), size, percent)
+
+
+def repeated_passages(spark: SparkSession, folder: str, length: int = 100) -> DataFrame:
+    """What is left of every document without the strings of ``length`` bytes that occur earlier."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    cleaned = substrings.remove_repeats(docs, length)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cleaned.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

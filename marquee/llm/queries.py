@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import fertility, mixing, neardup, packing, quality, substrings, tokens
+from marquee.llm import extraction, fertility, lmscore, mixing, neardup, packing, quality, substrings, tokens, topk
 from marquee.session import freeze
 
 
@@ -84,3 +84,30 @@ def repeated_passages(spark: SparkSession, folder: str, length: int = 100) -> Da
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extraction.with_main_text(_read(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str, every: int = 50, k: int = 5) -> DataFrame:
+    """The ``k`` highest inner products of every ``every``-th vector with all others, in 1/256 steps."""
+    vectors = _read(spark, folder, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"), "embedding"
+    )
+    whole = vectors.filter(topk.is_finite(F.col("embedding"))).drop("embedding")
+    return topk.top_k(whole, whole.filter(F.col("vec_id") % every == 0), k).select(
+        "query_id", "rank", "vec_id", "score"
+    )
+
+
+def language_model_scores(
+    spark: SparkSession, folder: str, model: str = "piece_bpe_32k.model", vocabularies: str | None = None
+) -> DataFrame:
+    """How much closer every document is to the well-rated ones than to the corpus (lower is closer)."""
+    labels = _read(spark, folder, "labels")
+    return lmscore.cross_entropy_difference(
+        _read(spark, folder, "documents"), labels.filter("quality = 1 and toxic = 0"), _vocabulary(model, vocabularies)
+    )

@@ -150,21 +150,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
 
 
 def _further_pairs(crowded: DataFrame, found: DataFrame) -> DataFrame:
-    """Stars around other centres of each bucket, for members that are not connected yet."""
-    chosen = [F.min(F.struct(F.xxhash64("id", "key", F.lit(i)), "id")).alias(f"c{i}") for i in range(CENTRES)]
-    centres = crowded.groupBy("key").agg(*chosen).select(
-        "key", F.explode(F.array_distinct(F.array(*(f"c{i}.id" for i in range(CENTRES))))).alias("centre")
+    """Stars around other centres, in buckets whose members are not all connected yet."""
+    grouped = crowded.join(found, crowded["id"] == found["node"], "left").select(
+        "key", "id", F.coalesce("component", "id").alias("group")
     )
-    pairs = (
-        crowded.join(centres, "key").filter("id <> centre")
+    chosen = [F.min(F.struct(F.xxhash64("id", "key", F.lit(i)), "id", "group")).alias(f"c{i}") for i in range(CENTRES)]
+    centres = (
+        grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), *chosen)
+        .filter("low < high")
+        .select("key", F.explode(F.array_distinct(F.array(*(f"c{i}" for i in range(CENTRES))))).alias("c"))
+        .select("key", F.col("c.id").alias("centre"), F.col("c.group").alias("centre_group"))
+        .distinct()
+    )
+    apart = (grouped["key"] == centres["key"]) & (grouped["group"] != centres["centre_group"])
+    return (
+        grouped.join(centres, apart)
         .select(F.least("id", "centre").alias("u"), F.greatest("id", "centre").alias("v")).distinct()
     )
-    for end in ("u", "v"):
-        group = found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
-        pairs = pairs.join(group, end, "left")
-    return pairs.filter(
-        F.coalesce("u_group", "u") != F.coalesce("v_group", "v")
-    ).select("u", "v")
 
 
 def near_duplicates(

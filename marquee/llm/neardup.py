@@ -32,7 +32,7 @@ BANDS, ROWS = 36, 5
 BINS = BANDS * ROWS
 #: Centres drawn in every bucket besides its smallest id.
 CENTRES = 8
-MEMORY = 500_000
+MEMORY = 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 # For every bin an order of all bins, to borrow from when it is empty.

@@ -26,7 +26,7 @@ from marquee.llm.shipping import ship_package
 
 STATES = ("main", "other", "frame")
 # Elements without text of the page, elements that never have an end tag, and elements inside a line.
-_SILENT = frozenset("script style head noscript template svg math iframe object textarea select option button".split())
+_SILENT = frozenset("script style head title noscript template svg math iframe object textarea select option button".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "

@@ -117,6 +117,7 @@ def fingerprints(spark: SparkSession, text: Column, size: int) -> Column:
                 else:
                     rows.append((0, None, None))
             yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands"])
+        neardup._HASHES.clear()  # workers live on; the next job needs the memory
 
     return made(text)
 

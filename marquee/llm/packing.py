@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.shipping import ship_package
 
-MEMORY = 400_000
+MEMORY = 250_000
 LONG_WORD = 48
 # A space before a character that is not white space (by Unicode's White_Space property).
 _WORD_START = re.compile(

@@ -33,16 +33,12 @@ def concat_skip_null(*cols: Column) -> Column:
 def replace_first(col: Column, pattern: str, replacement: str) -> Column:
     """Replace the first match of ``pattern`` only; ``\\1`` refers to a group.
 
-    The first match is located with ``regexp_instr`` / ``regexp_substr``; the
-    replacement (with its back-references) is applied to that match alone.
+    The pattern is extended by a last group that takes the rest of the text,
+    so there is nothing left for a second match and look-ahead still works.
     """
     java_repl = re.sub(r"\\(\d)", r"$\1", replacement)
-    pos = F.regexp_instr(col, F.lit(pattern))
-    match = F.regexp_substr(col, F.lit(pattern))
-    replaced = F.regexp_replace(match, F.lit(f"^(?:{pattern})$"), F.lit(java_repl))
-    head = F.substring(col, F.lit(1), pos - 1)
-    rest = F.substring(col, pos + F.char_length(match), F.lit(2147483647))
-    return F.when(pos > 0, F.concat(head, replaced, rest)).otherwise(col)
+    rest = re.compile(pattern).groups + 1
+    return F.regexp_replace(col, F.lit(f"(?:{pattern})([\\s\\S]*)"), F.lit(f"{java_repl}${rest}"))
 
 
 def split_to_array(col: Column, delimiter: str) -> Column:
@@ -52,18 +48,18 @@ def split_to_array(col: Column, delimiter: str) -> Column:
 
 
 def int_divide(a: Column, b: Column) -> Column:
-    """Integer division truncating toward zero (1984 / 10 = 198, -7 / 2 = -3).
-
-    ``a - a % b`` is an exact multiple of ``b`` (the remainder takes the
-    dividend's sign), so the quotient is exact.
-    """
+    """Integer division truncating toward zero (1984 / 10 = 198, -7 / 2 = -3)."""
     a, b = a.cast("bigint"), b.cast("bigint")
-    return F.when(b == 0, F.raise_error(F.lit("division by zero"))).otherwise(((a - a % b) / b).cast("bigint"))
+    return F.when(b == 0, F.raise_error(F.lit("division by zero"))).otherwise(F.call_function("div", a, b))
 
 
 def decimal_divide(a: Column, b: Column, scale: int = 16) -> Column:
-    """Exact decimal quotient to ``scale`` places, rounded half away from zero."""
-    return F.round(a.cast("decimal(38,18)") / b.cast("decimal(38,18)"), scale).cast(f"decimal(38,{scale})")
+    """Decimal quotient to ``scale`` (at most 16) places, rounded half away from zero.
+
+    Operands have six decimal places; ``a`` may have 16 and ``b`` nine digits
+    before the point, which leaves the quotient 16 true places.
+    """
+    return F.round(a.cast("decimal(22,6)") / b.cast("decimal(15,6)"), scale).cast(f"decimal(38,{scale})")
 
 
 def round_half_away(col: Column, places: int = 0) -> Column:
@@ -72,8 +68,18 @@ def round_half_away(col: Column, places: int = 0) -> Column:
 
 
 def array_text(xs: Column) -> Column:
-    """``{a,b}``: the text form of an array."""
-    return F.concat(F.lit("{"), F.array_join(xs, ","), F.lit("}"))
+    """``{a,b}``: the text form of an array.
+
+    NULL elements print as ``NULL``; elements that could be misread are quoted.
+    """
+
+    def element(x: Column) -> Column:
+        text = x.cast("string")
+        unclear = (text == "") | (F.lower(text) == "null") | text.rlike(r'[{},"\\\s]')
+        quoted = F.concat(F.lit('"'), F.regexp_replace(text, r'(["\\])', r"\\$1"), F.lit('"'))
+        return F.when(text.isNull(), "NULL").when(unclear, quoted).otherwise(text)
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(xs, element), ","), F.lit("}"))
 
 
 _INTERVAL_UNITS = {
@@ -87,22 +93,36 @@ _INTERVAL_UNITS = {
 }
 
 
+_UNIT = "|".join(rf"\s*{p.replace('(', '(?:', 1)}\s*" for p in _INTERVAL_UNITS.values())
+_CLOCK = r"\s*(\d+):(\d+)(?::(\d+(?:\.\d+)?))?\s*$"
+
+
 def interval_from_text(text: Column) -> Column:
-    """An interval from text such as ``'35 days 3 hours'`` (units may repeat in any order)."""
+    """An interval from text such as ``'35 days 3 hours'`` or ``'2 days 03:04:05'``.
+
+    NULL and text that is no interval give NULL.
+    """
+    lower = F.lower(text)
+    clock = [F.regexp_extract(lower, _CLOCK, i) for i in (1, 2, 3)]
+    readable = lower.rlike(f"^(?:{_UNIT})*(?:{_CLOCK})?$") & (F.trim(lower) != "")
 
     def part(pattern: str, kind: str) -> Column:
         found = F.regexp_extract(F.lower(text), pattern, 1)
         return F.coalesce(F.when(found != "", found.cast(kind)), F.lit(0).cast(kind))
 
-    return F.make_interval(
+    def at(i: int, kind: str) -> Column:
+        return F.when(clock[i] != "", clock[i].cast(kind)).otherwise(F.lit(0).cast(kind))
+
+    made = F.make_interval(
         part(_INTERVAL_UNITS["years"], "int"),
         part(_INTERVAL_UNITS["months"], "int"),
         part(_INTERVAL_UNITS["weeks"], "int"),
         part(_INTERVAL_UNITS["days"], "int"),
-        part(_INTERVAL_UNITS["hours"], "int"),
-        part(_INTERVAL_UNITS["mins"], "int"),
-        part(_INTERVAL_UNITS["secs"], "decimal(18,6)"),
+        part(_INTERVAL_UNITS["hours"], "int") + at(0, "int"),
+        part(_INTERVAL_UNITS["mins"], "int") + at(1, "int"),
+        (part(_INTERVAL_UNITS["secs"], "decimal(16,6)") + at(2, "decimal(16,6)")).cast("decimal(18,6)"),
     )
+    return F.when(readable, made)
 
 
 def date_part(field: str, d: Column) -> Column:
@@ -126,6 +146,7 @@ def clock() -> dict[str, Column]:
         "current_date": F.current_date(),
         "current_timestamp": F.current_timestamp(),
         "local_timestamp": F.localtimestamp(),
+        "local_time": F.date_format(F.localtimestamp(), "HH:mm:ss.SSSSSS"),
     }
 
 

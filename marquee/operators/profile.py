@@ -74,9 +74,16 @@ def _basic_one(name: str, df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.lit(name).alias("table_name"), F.col("__rows").alias("rows"), F.inline(F.array(*structs)))
 
 
+def _empty_seen(field: T.StructField) -> Column:
+    """1 if a text column holds the empty string, which sketches leave out."""
+    if not isinstance(field.dataType, T.StringType):
+        return F.lit(0)
+    return F.coalesce(F.max((F.col(field.name) == "").cast("int")), F.lit(0))
+
+
 def _estimated_one(name: str, df: DataFrame) -> DataFrame:
     aggs = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(f), 15)).cast("double").alias(f"__d{i}")
+        (F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(f), 15)).cast("double") + _empty_seen(f)).alias(f"__d{i}")
         for i, f in enumerate(df.schema.fields)
     ]
     structs = [

@@ -152,10 +152,10 @@ def publish_table(
         entry["parts"] = [*keep_parts, target]
         entry["rows"] = kept_rows + written
     entry.update(extra or {})
+    # Every part is opened before readers switch: an unreadable one leaves the old version in place.
+    table = spark.read.parquet(*entry["parts"]) if keep_parts is not None else back
     log.append(entry)
-    if keep_parts is not None:
-        return spark.read.parquet(*entry["parts"])
-    return back
+    return table
 
 
 def store_value(spark: SparkSession, root: str, value: dict) -> int:

@@ -63,18 +63,14 @@ def lookup_one(
 ) -> DataFrame:
     """``(SELECT value FROM inner WHERE inner_key = outer.outer_key)`` per outer row.
 
-    NULL when nothing matches; an error when a key matches several rows.
+    NULL when nothing matches; an error when an outer row matches several rows.
     """
     per_key = inner.groupBy(F.col(inner_key).alias("__k")).agg(
         F.count(F.lit(1)).alias("__n"), F.first(value).alias("__v")
     )
-    checked = per_key.select(
-        "__k",
-        F.when(F.col("__n") > 1, F.raise_error(F.lit("more than one row returned by a subquery used as an expression")))
-        .otherwise(F.col("__v"))
-        .alias(name),
-    )
-    return outer.join(checked, outer[outer_key] == checked["__k"], "left").drop("__k")
+    several = F.raise_error(F.lit("more than one row returned by a subquery used as an expression"))
+    found = outer.join(per_key, outer[outer_key] == per_key["__k"], "left")
+    return found.withColumn(name, F.when(F.col("__n") > 1, several).otherwise(F.col("__v"))).drop("__k", "__n", "__v")
 
 
 def union_distinct(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ WORD = r"[\p{L}\p{N}]+"
 
 def words(df: DataFrame, text: str) -> DataFrame:
     """One row per word occurrence: the input columns plus ``pos`` and ``word``."""
-    tokens = F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD), 0)
+    tokens = F.transform(F.regexp_extract_all(F.col(text), F.lit(WORD), 0), F.lower)
     return df.select("*", F.posexplode(tokens).alias("pos", "word")).withColumn("pos", F.col("pos") + 1)
 
 

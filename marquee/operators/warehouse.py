@@ -17,6 +17,7 @@ from marquee.operators.publish import (
     current_entry,
     entry_paths,
     load_value,
+    path_exists,
     publish_table,
     read_current,
     store_value,
@@ -63,7 +64,10 @@ class Warehouse:
             parts, kept = entry_paths(self.table_root(name), entry), int(entry["rows"])
         else:
             base = read_table(self.spark, self.base, name)
-            parts, kept = [table_path(self.base, name)], base.count()
+            path, published = table_path(self.base, name), f"{self.base.rstrip('/')}/{name}"
+            loaded = None if path_exists(self.spark, path) else current_entry(self.spark, published)
+            parts = entry_paths(published, loaded) if loaded else [path]
+            kept = base.count()
         added = rows.count()
         return publish_table(
             rows, self.table_root(name), expected_rows=added, keep_parts=parts, kept_rows=kept

@@ -47,8 +47,9 @@ def assign_ids(
     spark: SparkSession, wh: Warehouse, table: str, batch: DataFrame, order: Sequence[str]
 ) -> tuple[DataFrame, int]:
     """Consecutive ids after the table's last id for ``batch``; stores the new last id."""
-    last = wh.last_id(table)
-    if last is None:
+    if wh.last_id(table) is not None:
+        last = wh.next_id(table) - 1  # a restarted counter gives its own value first
+    else:
         last = wh.read(table).agg(F.max("id")).first()[0]
     rows, new_last = assign_serial(batch, [F.col(c) for c in order], last)
     wh.set_last_id(table, new_last)

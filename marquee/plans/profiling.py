@@ -56,7 +56,7 @@ def analyze_tables(
 
     The statistics table at ``stats_dir`` keeps one row per analysed column;
     a new analysis replaces the rows of the columns it covers and keeps the
-    others.  The merged table is written to a fresh version folder and the
+    others; the result holds the chosen tables only.  The merged table is written to a fresh version folder and the
     ``_CURRENT`` pointer is switched afterwards, so readers never see a
     half-written table.
     """
@@ -77,7 +77,7 @@ def analyze_tables(
         merged = kept.unionByName(est)
     else:
         merged = est
-    return publish_table(merged, stats_dir)
+    return publish_table(merged, stats_dir).filter(F.col("table_name").isin(*names))
 
 
 def signed_n_distinct(
@@ -155,10 +155,17 @@ def index_audit(
         "table_name",
         "index_name",
         "size_bytes",
-        F.explode(F.split(F.regexp_extract("definition", r"\((.*)\)\s*$", 1), ", ")).alias("column_name"),
+        F.explode(F.split(F.regexp_extract("definition", r"\(([^()]*)\)[^()]*$", 1), r"\s*,\s*")).alias("column_name"),
     )
-    names = sorted({t for t, *_ in indexes})
-    signed = signed_distinct(profile(_tables(spark, folder, names), "exact"))
+    wanted: dict[str, set[str]] = {}
+    for row in keys.select("table_name", "column_name").distinct().collect():  # one row per index key
+        wanted.setdefault(row.table_name, set()).add(row.column_name)
+    tables = {
+        name: df.select(*(c for c in df.columns if c in wanted[name]))
+        for name, df in _tables(spark, folder, sorted(wanted)).items()
+        if wanted[name] & set(df.columns)
+    }
+    signed = signed_distinct(profile(tables, "exact"))
     joined = keys.join(signed, ["table_name", "column_name"], "inner")
     n = F.col("n_distinct")
     out = joined.select(

@@ -50,9 +50,16 @@ def _exact_stats(log: DataFrame, since: dt.datetime) -> DataFrame:
         F.count(F.lit(1)).alias("calls"),
         F.sum("__ms").alias("total"),
         F.avg("__ms").alias("mean"),
+        F.count("__ms").alias("timed"),
     )
 
 
+def _mean2(total: Column, count: Column) -> Column:
+    """``total / count`` of non-negative times, rounded once to 2 places, half away from zero."""
+    thousandths = (total * 1000).cast("decimal(38,0)")
+    return (F.call_function("div", 2 * thousandths + 10 * count, 20 * count) / 100).cast("decimal(20,2)")
+
+
 def _round2(c: Column, kind: str) -> Column:
     return F.round(c, 2).cast(kind)
 
@@ -72,7 +79,7 @@ def slowest_statements(
         "position",
         "query",
         "calls",
-        _round2(F.col("mean"), "decimal(20,2)").alias("avg_time_ms"),
+        F.when(F.col("timed") > 0, _mean2(F.col("total"), F.col("timed"))).alias("avg_time_ms"),
         _round2(F.col("total"), "decimal(20,2)").alias("total_time_ms"),
         _round2(F.col("__pct"), "decimal(7,2)").alias("percent_time"),
     )

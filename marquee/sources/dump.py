@@ -3,9 +3,8 @@
 A dump holds blocks ``COPY <table> (<columns>) FROM stdin;`` ... ``\\.``
 with one tab-separated line per row, ``\\N`` for NULL and backslash
 escapes.  Lines are read in parallel; each line's place in the file is
-(file, split start, position within the split).  The block markers are few
-(two per table), so they are collected, turned into intervals for the
-wanted table and broadcast; data lines are kept by a range join against
+(file, split start, position within the split).  The block markers are read
+in order and turned into the few intervals of the wanted table; data lines are kept by a range join against
 those intervals, split, decoded and cast.
 """
 
@@ -17,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_MARKERS = 1_000_000
+from marquee.session import freeze
+
 _HEADER = re.compile(r"^COPY\s+(?:[\w\"]+\.)?\"?(\w+)\"?\s*\((.*)\)\s+FROM\s+stdin;\s*$", re.IGNORECASE)
+_HEADER_LINE = r"(?i)^COPY .* FROM stdin;\s*$"
 _PLACEHOLDER = "\u0000"
 
 
@@ -54,30 +55,29 @@ def strict_cast(text: F.Column, data_type, what: str) -> F.Column:
 
 def read_copy_block(spark: SparkSession, path: str, table: str, schema: T.StructType) -> DataFrame:
     """The rows of ``table`` from the COPY blocks of a dump file (or folder)."""
-    lines = spark.read.text(path).select(
+    # Frozen, so that both passes below see the same places however many executors there are.
+    lines = freeze(spark.read.text(path).select(
         F.col("value"),
         F.col("_metadata.file_path").alias("file"),
         F.struct(
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line"),
         ).alias("pos"),
-    )
-    markers = lines.filter(F.col("value").startswith("COPY ") | (F.col("value") == "\\.")).limit(MAX_MARKERS + 1)
-    found = sorted(markers.collect(), key=lambda r: (r.file, r.pos.split, r.pos.line))
-    if len(found) > MAX_MARKERS:
-        raise ValueError(f"more than {MAX_MARKERS} COPY markers in {path}")
+    ))
+    markers = lines.filter(F.col("value").rlike(_HEADER_LINE) | (F.col("value") == "\\."))
     intervals = []
-    open_block = None
-    for m in found:
-        if m.value.startswith("COPY "):
+    inside, wanted = None, None  # the file whose block is open, and the block if it is of the table
+    for m in markers.orderBy("file", "pos").toLocalIterator():
+        if m.value == "\\.":
+            if wanted is not None and inside == m.file:
+                intervals.append((*wanted[:2], (m.pos.split, m.pos.line), wanted[2]))
+            inside = wanted = None
+        elif inside != m.file:  # else a data line that looks like a header
             header = _HEADER.match(m.value)
-            open_block = None
+            inside, wanted = m.file, None
             if header and header.group(1) == table:
                 columns = [c.strip().strip('"') for c in header.group(2).split(",")]
-                open_block = (m.file, (m.pos.split, m.pos.line), columns)
-        elif open_block is not None and m.file == open_block[0]:
-            intervals.append((open_block[0], open_block[1], (m.pos.split, m.pos.line), open_block[2]))
-            open_block = None
+                wanted = (m.file, (m.pos.split, m.pos.line), columns)
     if not intervals:
         return spark.createDataFrame([], schema)
     layouts = {tuple(cols) for *_, cols in intervals}

@@ -2,8 +2,7 @@
 
 Files are named ``<table>--<n>.tsv`` and use the bulk-load format.  One
 Structured Streaming query per table reads the files of that table (a glob
-filter on the shared landing folder) with the declared schema, one file per
-micro-batch, and appends them to a Parquet table through the file sink.
+filter on the shared landing folder) with the declared schema, and appends them to a Parquet table through the file sink.
 
 Exactly once: the source's checkpoint records which files were taken, and
 the sink records which batches were committed in its own log, so a restart
@@ -21,10 +20,11 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import CATALOGUE, TableSpec
 from marquee.operators.publish import path_exists
+from marquee.streaming.statements import ANY_AGE
 from marquee.sources.tsv import _decode_booleans, _text_schema
 
 
-def table_stream(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame:
+def table_stream(spark: SparkSession, landing: str, spec: TableSpec, files_per_batch: int = 1) -> DataFrame:
     raw = (
         spark.readStream.schema(_text_schema(spec.schema))
         .option("header", True)
@@ -37,7 +37,8 @@ def table_stream(spark: SparkSession, landing: str, spec: TableSpec) -> DataFram
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("pathGlobFilter", f"{spec.name}--*.tsv")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .csv(landing)
     )
     return _decode_booleans(raw, spec.schema)
@@ -50,12 +51,17 @@ def run_ingest(
     checkpoints: str,
     specs: Sequence[TableSpec] = CATALOGUE,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> list:
-    """Start one appending stream per table; with ``available_now`` wait until caught up."""
+    """Start one appending stream per table; with ``available_now`` wait until caught up.
+
+    A batch takes up to ``files_per_batch`` files and loads them in parallel; a
+    bad file holds back the others of its batch.
+    """
     queries = []
     for spec in specs:
         writer = (
-            table_stream(spark, landing, spec)
+            table_stream(spark, landing, spec, files_per_batch)
             .writeStream.format("parquet")
             .option("path", f"{root.rstrip('/')}/{spec.name}")
             .option("checkpointLocation", f"{checkpoints.rstrip('/')}/{spec.name}")

@@ -2,11 +2,11 @@
 
 The log arrives in ``log_id`` order, so some rows come late (their
 ``logged_at`` up to a few days before rows already seen) and some come
-twice.  The stream keeps one row per (log_id, logged_at): copies share both
-values, and the event-time watermark lets the engine forget a log id once
-no copy can still arrive.  The watermark delay must exceed the lateness of
-the log (seven days by default against three observed), so no row is ever
-dropped for being late.  Aggregates per (user, statement) live in the
+twice.  The stream keeps the first row of every ``log_id`` and remembers all
+ids, without a watermark, so files may arrive in any order and no row is
+dropped for being late.  That state grows with the log: on a cluster let it
+live on disk (``spark.sql.streaming.stateStore.providerClass`` set to Spark's
+RocksDB provider).  Aggregates per (user, statement) live in the
 stream's state; every micro-batch publishes the complete current table.
 Progress and state are in the checkpoint folder, so a restart resumes from
 the last committed batch and counts nothing twice.
@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from marquee.catalog import STATEMENT_LOG
 from marquee.operators.publish import publish_table, read_current
 
+#: Files count however much older they are than the newest one.
+ANY_AGE = "36500d"
 SINCE = dt.datetime(2026, 10, 1, 0, 0, 0)
 
 
-def statement_stats_stream(stream: DataFrame, since: dt.datetime = SINCE, delay: str = "7 days") -> DataFrame:
-    # Watermarks need a zoned timestamp; the wall-clock value only orders events here.
-    timed = stream.withColumn("__event_at", F.col("logged_at").cast("timestamp"))
-    unique = timed.withWatermark("__event_at", delay).dropDuplicates(["log_id", "__event_at"])
+def statement_stats_stream(stream: DataFrame, since: dt.datetime = SINCE) -> DataFrame:
+    unique = stream.dropDuplicates(["log_id"])
     return (
         unique.filter(F.col("logged_at") >= F.lit(since))
         .groupBy("userid", "query")
@@ -46,11 +46,15 @@ def run_statement_stats(
     table_root: str,
     checkpoint: str,
     since: dt.datetime = SINCE,
-    delay: str = "7 days",
     files_per_batch: int = 1,
 ):
     """Process every log file available now, publish the statistics, and stop."""
-    stream = spark.readStream.schema(STATEMENT_LOG.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = (
+        spark.readStream.schema(STATEMENT_LOG.schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
+        .parquet(source)
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         stats = batch.select(
@@ -63,7 +67,7 @@ def run_statement_stats(
         publish_table(stats, table_root, extra={"batch": batch_id})
 
     query = (
-        statement_stats_stream(stream, since, delay)
+        statement_stats_stream(stream, since)
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)

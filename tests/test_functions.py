@@ -54,22 +54,32 @@ def test_dates_intervals_and_case(spark):
 def test_array_text(spark):
     df = spark.createDataFrame([(["Drama", "War"],)], "g array<string>")
     assert df.select(S.array_text(F.col("g"))).first()[0] == "{Drama,War}"
+    odd = spark.createDataFrame([(["a,b", None, "", 'q"'],)], "g array<string>")
+    assert odd.select(S.array_text(F.col("g"))).first()[0] == '{"a,b",NULL,"","q\\""}'
+
+
+def test_exact_numbers_first_matches_and_intervals(spark):
+    row = spark.range(1).select(
+        S.int_divide(F.lit(2**53 + 1), F.lit(1)).alias("whole"),
+        S.decimal_divide(F.lit(1), F.lit(3)).alias("third"),
+        S.replace_first(F.lit("ab ac ab"), "a(?=c)", "X").alias("ahead"),
+        *(S.interval_from_text(F.lit(t).cast("string")).isNull().alias(n) for n, t in (("none", None), ("junk", "abc"))),
+        (F.lit("2026-01-01").cast("timestamp") + S.interval_from_text(F.lit("1 day 03:04:05"))).cast("string").alias("t"),
+    ).first()
+    assert row.whole == 2**53 + 1 and str(row.third) == "0.3333333333333333" and row.ahead == "ab Xc ab"
+    assert row.none and row.junk and row.t == "2026-01-02 03:04:05"
 
 
 def test_percent_of_total_and_groups(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "g string, v int")
     got = {r.v: r.percent for r in R.percent_of_total(df, "v").collect()}
     assert got[2] == Decimal("50.00") and got[1] == Decimal("25.00")
-    # Made-up salaries by department, with ties inside a department.
-    sal = spark.createDataFrame(
-        [("develop", 8, 6000), ("develop", 10, 5200), ("develop", 11, 5200), ("develop", 9, 4500),
-         ("develop", 7, 4200), ("personnel", 2, 3900), ("personnel", 5, 3500), ("sales", 1, 5000),
-         ("sales", 4, 4800), ("sales", 3, 4800)], "depname string, empno int, salary int")
-    got = sorted((r.depname, r.salary, r.rn) for r in
-                 R.number_within_groups(sal, ["depname"], [F.col("salary").desc(), F.col("empno")]).collect())
-    assert got == sorted([("develop", 6000, 1), ("develop", 5200, 2), ("develop", 5200, 3), ("develop", 4500, 4),
-                          ("develop", 4200, 5), ("personnel", 3900, 1), ("personnel", 3500, 2), ("sales", 5000, 1),
-                          ("sales", 4800, 2), ("sales", 4800, 3)])
+    # Made-up crews with tied fees.
+    crew = spark.createDataFrame(
+        [("sound", 31, 70), ("sound", 30, 70), ("sound", 32, 95), ("light", 41, 20), ("light", 40, 20)],
+        "team string, member int, fee int")
+    rows = R.number_within_groups(crew, ["team"], [F.col("fee").desc(), F.col("member")]).collect()
+    assert {r.member: r.rn for r in rows} == {32: 1, 30: 2, 31: 3, 40: 1, 41: 2}
 
 
 def test_subqueries_and_array_join(spark):
@@ -78,6 +88,7 @@ def test_subqueries_and_array_join(spark):
     got = {r.k: r.v for r in R.lookup_one(outer, inner, "k", "k2", "v", "v").collect()}
     assert got == {1: "x", 2: "y", 3: None}
     twice = spark.createDataFrame([(1, "x"), (1, "z")], "k2 int, v string")
+    assert R.lookup_one(outer.filter("k = 3"), twice, "k", "k2", "v", "v").first().v is None
     with pytest.raises(Exception):
         R.lookup_one(outer, twice, "k", "k2", "v", "v").collect()
     assert R.one_value(inner, F.count(F.lit(1))).first()[0] == 2

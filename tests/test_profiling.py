@@ -40,7 +40,7 @@ def test_analyze_tables_within_bound(spark, medium, workdir):
         assert r.rows == rows
         assert abs(r.n_distinct_est - n) <= 0.05 * n
     again = pr.analyze_tables(spark, medium, table="person", stats_dir=stats).collect()
-    assert len(again) == len(exact)
+    assert {r.table_name for r in again} == {"person"} and len(again) == sum(t == "person" for t, _ in exact)
 
 
 def test_signed_n_distinct_and_overrides(spark, medium):

@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from marquee.catalog import Catalogue
 from marquee.operators.ranking import row_positions, top_k
 from marquee.operators.relational import number_within_groups, percent_of_total
+from marquee.session import freeze
 
 #: Prolific people present at every scale of the sample catalogue.
+#: Credited titles up to this number are sent to every executor.
+FEW_TITLES = 1_000_000
 DEFAULT_NAMES = (
     "nelgał wynel",
     "veminel wynissto",
@@ -78,6 +81,17 @@ def _restrict(credits: DataFrame, person_col: str, people: DataFrame | None) ->
     return credits.join(ids, credits[person_col] == ids["__sel"], "left_semi")
 
 
+def _credited(media: DataFrame, *credits: DataFrame) -> DataFrame:
+    """Media rows of the titles in ``credits``, found before media is shuffled if the titles are few."""
+    titles = credits[0].select("media_id")
+    for more in credits[1:]:
+        titles = titles.union(more.select("media_id"))
+    titles = freeze(titles.distinct())
+    if titles.count() <= FEW_TITLES:
+        titles = F.broadcast(titles)
+    return media.join(titles, media["id"] == titles["media_id"], "left_semi")
+
+
 def _attach(base: DataFrame, summary: DataFrame, suffix: str) -> DataFrame:
     out = base.join(summary, base["id"] == summary["pid"], "left").drop("pid")
     return out.withColumn(f"movie_count_{suffix}", F.coalesce(f"movie_count_{suffix}", F.lit(0)).cast("bigint"))
@@ -91,7 +105,7 @@ def career_frame(
     chosen = None if names is None else people
     plays = _restrict(play, "actor_id", chosen)
     directs = _restrict(directed, "director_id", chosen)
-    years = media_years(media)
+    years = media_years(media if names is None else _credited(media, plays, directs))
     acting = credit_summary(plays, "actor_id", years, "a")
     directing = credit_summary(directs, "director_id", years, "d")
     out = _attach(_attach(base, acting, "a"), directing, "d")
@@ -119,7 +133,8 @@ def actor_summary(spark: SparkSession, folder: str, names: Sequence[str] = DEFAU
     c = Catalogue(spark, folder)
     people = select_people(c.person, names)
     base = people.select("id", "name").distinct()
-    acting = credit_summary(_restrict(c.play, "actor_id", people), "actor_id", media_years(c.media), "a")
+    plays = _restrict(c.play, "actor_id", people)
+    acting = credit_summary(plays, "actor_id", media_years(_credited(c.media, plays)), "a")
     out = _attach(base, acting, "a")
     return out.select(
         "id", "name",
@@ -134,9 +149,8 @@ def director_summary(spark: SparkSession, folder: str, names: Sequence[str] = DE
     c = Catalogue(spark, folder)
     people = select_people(c.person, names)
     base = people.select("id").distinct()
-    directing = credit_summary(
-        _restrict(c.directed, "director_id", people), "director_id", media_years(c.media), "d"
-    )
+    directs = _restrict(c.directed, "director_id", people)
+    directing = credit_summary(directs, "director_id", media_years(_credited(c.media, directs)), "d")
     return _attach(base, directing, "d").select("id", "movie_count_d", "first_year_d", "last_year_d")
 
 

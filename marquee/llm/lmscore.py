@@ -91,9 +91,9 @@ def count_ngrams(spark: SparkSession, texts: DataFrame, name: str, model: Broadc
     return counts[:, :UNIGRAMS].astype("float32"), counts[:, UNIGRAMS:].astype("float32")
 
 
-def losses(ids: np.ndarray, unigrams: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
-    """Each token's loss, in nats, under the model of these counts."""
-    alone = (unigrams[ids] + 0.5) / (unigrams.sum(dtype="float64") + 0.5 * UNIGRAMS)
+def losses(ids: np.ndarray, unigrams: np.ndarray, bigrams: np.ndarray, total: float) -> np.ndarray:
+    """Each token's loss, in nats, under the model of these counts of ``total`` tokens."""
+    alone = (unigrams[ids] + 0.5) / (total + 0.5 * UNIGRAMS)
     pairs = bigrams[places(ids)]
     before = np.zeros(len(ids))
     before[1:] = unigrams[ids[:-1]]
@@ -126,11 +126,12 @@ def cross_entropy_difference(
 
         pieces = lmscore.worker_pieces(name, model)
         unigrams, bigrams = counted.value
+        totals = unigrams.sum(axis=1, dtype="float64")
         for values in batches:
             rows = []
             for value in values:
                 ids = lmscore.token_ids(value, pieces)
-                own = [lmscore.losses(ids, unigrams[i], bigrams[i]).mean() if len(ids) else None for i in (1, 0)]
+                own = [lmscore.losses(ids, unigrams[i], bigrams[i], totals[i]).mean() if len(ids) else None for i in (1, 0)]
                 rows.append((len(ids), *own))
             yield pd.DataFrame(rows, columns=["n_tokens", "target_loss", "background_loss"]).astype(
                 {"target_loss": float, "background_loss": float}

@@ -12,7 +12,6 @@ pieces) is closed as shorter sequences whose lengths are powers of two.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +22,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm.shipping import ship_package
 
-MEMORY = 250_000
-LONG_WORD = 48
-# A space before a character that is not white space (by Unicode's White_Space property).
-_WORD_START = re.compile(
-    r" (?=[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])"
+# How byte-level vocabularies divide a text before they merge its bytes.
+BYTE_LEVEL_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
 PIECES = (
@@ -37,52 +34,66 @@ PIECES = (
 COLUMNS = [column.split()[0] for column in PIECES.split(", ")]
 
 
-class WordIds(dict):
-    """Token ids of words (little-endian unsigned 32-bit), each encoded when first seen.
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The pieces of a byte-level vocabulary as bytes; it writes each byte as one printable character."""
+    from tokenizers.pre_tokenizers import ByteLevel
 
-    Byte-level vocabularies never join across a space that starts a word, so
-    texts are cut there; with any other kind whole texts are encoded.
+    alphabet = sorted(ByteLevel.alphabet())
+    byte_of = {c: ord(c) for c in alphabet if ord(c) < 256}
+    others = sorted(set(range(256)) - set(byte_of.values()))
+    byte_of |= dict(zip((c for c in alphabet if ord(c) > 255), others, strict=True))
+    return {bytes(map(byte_of.__getitem__, piece)): i for piece, i in vocabulary.items()}
+
+
+class TokenIds:
+    """Token ids of texts (little-endian unsigned 32-bit) as the tokenizer's definition gives them.
+
+    Plain byte-level vocabularies whose ids follow their merges are encoded by
+    tiktoken, which gives the same ids in a quarter of the time.
     """
 
-    def __init__(self, definition: str, memory: int = MEMORY):
+    def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.memory = memory
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        rules = json.loads(definition)
-        cut = rules.get("pre_tokenizer") or {}
-        self.by_word = (
-            cut.get("type") == "ByteLevel"
+        self.fast = self._fast(json.loads(definition))
+
+    @staticmethod
+    def _fast(rules: dict):
+        cut, model, added = rules.get("pre_tokenizer") or {}, rules["model"], rules.get("added_tokens", [])
+        special = {t["content"]: t["id"] for t in added}
+        pieces = {piece: i for piece, i in (model.get("vocab") or {}).items() if piece not in special}
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model.get("merges") or []]
+        plain = (
+            model.get("type") == "BPE"
+            and cut.get("type") == "ByteLevel"
             and cut.get("use_regex", True)
             and not cut.get("add_prefix_space")
             and not rules.get("normalizer")
-            and not any(
-                " " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
-                for t in rules.get("added_tokens", [])
-            )
+            and not any(model.get(k) for k in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+            and len(pieces) == 256 + len(merges)
+            and all(pieces.get("".join(m)) == 256 + i for i, m in enumerate(merges))
         )
+        if not plain:
+            return None
+        from tiktoken import Encoding
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(word) <= LONG_WORD:
-            if len(self) >= self.memory:
-                self.clear()
-            self[word] = ids
-        return ids
+        return Encoding(
+            "byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=byte_ranks(pieces), special_tokens=special
+        )
 
     def of_text(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if not self.by_word:
-            return self.encode(text)
-        first, *rest = _WORD_START.split(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+            except ValueError:  # a run of white space too long for its pattern
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 class Packer:
@@ -122,7 +133,7 @@ class Packer:
         return done
 
 
-_IDS: dict[str, WordIds] = {}
+_IDS: dict[str, TokenIds] = {}
 
 
 def pack(
@@ -155,8 +166,8 @@ def pack(
         from marquee.llm import packing
 
         if name not in packing._IDS:
-            packing._IDS[name] = packing.WordIds(definition.value)
-        words = packing._IDS[name]
+            packing._IDS[name] = packing.TokenIds(definition.value)
+        tokens = packing._IDS[name]
         packer = packing.Packer(capacity, TaskContext.get().partitionId() << 40)
 
         def rows(done: list[tuple]) -> pd.DataFrame:
@@ -166,7 +177,7 @@ def pack(
             yield rows([
                 piece
                 for key, value in zip(batch["doc_id"], batch["text"], strict=True)
-                for piece in packer.add(None if pd.isna(key) else int(key), words.of_text(value) + end)
+                for piece in packer.add(None if pd.isna(key) else int(key), tokens.of_text(value) + end)
             ])
         yield rows(packer.finish())
 

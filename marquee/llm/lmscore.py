@@ -20,8 +20,9 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from marquee.llm.fertility import WordPieces
+from marquee.llm.packing import TokenIds
 from marquee.llm.shipping import ship_package
 
 UNIGRAMS = 1 << 16
@@ -30,12 +31,11 @@ CHUNK = 1 << 14  # counts that travel in one row
 #: How many times a token must have been seen for its bigrams to weigh as much as single tokens.
 STRENGTH = 5.0
 
-_PIECES: dict[str, WordPieces] = {}
+_TOKENIZERS: dict[str, TokenIds] = {}
 
 
-def token_ids(text: str | None, pieces: WordPieces) -> np.ndarray:
-    words = (text or "").encode().split()
-    return np.frombuffer(b"".join(map(pieces.__getitem__, words)), "<u2").astype("int64")
+def token_ids(text: str | None, tokenizer: TokenIds) -> np.ndarray:
+    return np.frombuffer(tokenizer.of_text(text), "<u4").astype("int64")
 
 
 def places(ids: np.ndarray) -> np.ndarray:
@@ -46,13 +46,13 @@ def places(ids: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(44)).astype("int64")
 
 
-def worker_pieces(name: str, model: Broadcast) -> WordPieces:
-    if name not in _PIECES:
-        _PIECES[name] = WordPieces(model.value)
-    return _PIECES[name]
+def worker_tokenizer(name: str, definition: Broadcast) -> TokenIds:
+    if name not in _TOKENIZERS:
+        _TOKENIZERS[name] = TokenIds(definition.value)
+    return _TOKENIZERS[name]
 
 
-def count_ngrams(spark: SparkSession, texts: DataFrame, name: str, model: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+def count_ngrams(spark: SparkSession, texts: DataFrame, name: str, definition: Broadcast) -> tuple[np.ndarray, np.ndarray]:
     """Single tokens and bigrams of all ``texts`` (is_target, text): arrays [background, target] of counts.
 
     Each task sums what it reads; the sums meet by place, so no row grows with
@@ -62,11 +62,11 @@ def count_ngrams(spark: SparkSession, texts: DataFrame, name: str, model: Broadc
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from marquee.llm import lmscore
 
-        pieces = lmscore.worker_pieces(name, model)
+        tokenizer = lmscore.worker_tokenizer(name, definition)
         counts = np.zeros((2, UNIGRAMS + BIGRAMS), "int64")
         for batch in batches:
             for chosen, text in zip(batch["is_target"], batch["text"], strict=True):
-                ids = lmscore.token_ids(text, pieces)
+                ids = lmscore.token_ids(text, tokenizer)
                 for at in (ids, UNIGRAMS + lmscore.places(ids)):
                     np.add.at(counts[0], at, 1)
                     if chosen:
@@ -101,7 +101,7 @@ def losses(ids: np.ndarray, unigrams: np.ndarray, bigrams: np.ndarray, total: fl
 
 
 def cross_entropy_difference(
-    docs: DataFrame, targets: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, targets: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Score every row of ``docs`` against the documents whose ids are in ``targets``.
 
@@ -111,26 +111,29 @@ def cross_entropy_difference(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    with open(model_path, "rb") as source:
-        model = spark.sparkContext.broadcast(source.read())
-    name = f"{spark.sparkContext.applicationId} {model_path}"
+    with open(tokenizer_path, encoding="utf-8") as source:
+        rules = source.read()
+    if Tokenizer.from_str(rules).get_vocab_size() > UNIGRAMS:
+        raise ValueError(f"vocabularies of more than {UNIGRAMS:,} tokens are not supported")
+    definition = spark.sparkContext.broadcast(rules)
+    name = f"{spark.sparkContext.applicationId} {tokenizer_path}"
     wanted = targets.select(F.col(doc_id).alias("_id"), F.lit(True).alias("_chosen")).dropna().distinct()
     texts = docs.join(wanted, docs[doc_id] == wanted["_id"], "left").select(
         F.coalesce("_chosen", F.lit(False)).alias("is_target"), docs[text].alias("text")
     )
-    counted = spark.sparkContext.broadcast(count_ngrams(spark, texts, name, model))
+    counted = spark.sparkContext.broadcast(count_ngrams(spark, texts, name, definition))
 
     @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         from marquee.llm import lmscore
 
-        pieces = lmscore.worker_pieces(name, model)
+        tokenizer = lmscore.worker_tokenizer(name, definition)
         unigrams, bigrams = counted.value
         totals = unigrams.sum(axis=1, dtype="float64")
         for values in batches:
             rows = []
             for value in values:
-                ids = lmscore.token_ids(value, pieces)
+                ids = lmscore.token_ids(value, tokenizer)
                 own = [lmscore.losses(ids, unigrams[i], bigrams[i], totals[i]).mean() if len(ids) else None for i in (1, 0)]
                 rows.append((len(ids), *own))
             yield pd.DataFrame(rows, columns=["n_tokens", "target_loss", "background_loss"]).astype(

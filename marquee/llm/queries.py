@@ -104,10 +104,10 @@ def nearest_vectors(spark: SparkSession, folder: str, every: int = 50, k: int =
 
 
 def language_model_scores(
-    spark: SparkSession, folder: str, model: str = "piece_bpe_32k.model", vocabularies: str | None = None
+    spark: SparkSession, folder: str, tokenizer: str = "byte_bpe_50k.json", vocabularies: str | None = None
 ) -> DataFrame:
     """How much closer every document is to the well-rated ones than to the corpus (lower is closer)."""
     labels = _read(spark, folder, "labels")
     return lmscore.cross_entropy_difference(
-        _read(spark, folder, "documents"), labels.filter("quality = 1 and toxic = 0"), _vocabulary(model, vocabularies)
+        _read(spark, folder, "documents"), labels.filter("quality = 1 and toxic = 0"), _vocabulary(tokenizer, vocabularies)
     )

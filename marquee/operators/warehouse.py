@@ -20,6 +20,7 @@ from marquee.operators.publish import (
     path_exists,
     publish_table,
     read_current,
+    source_fingerprint,
     store_value,
 )
 
@@ -47,7 +48,7 @@ class Warehouse:
         if entry is not None:
             return {"table": name, "data": entry["data"], "rows": entry["rows"]}
         df = read_table(self.spark, self.base, name)
-        return {"table": name, "base_files": sorted(df.inputFiles())}
+        return {"table": name, "base_files": source_fingerprint(df)}
 
     def publish(self, name: str, df: DataFrame, **kwargs) -> DataFrame:
         """Replace ``name`` with the rows of ``df`` (a complete new version)."""

@@ -1,8 +1,10 @@
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from marquee.operators.layout import prefix_lookup, sorted_lookup
+from marquee.operators.publish import current_entry
 from marquee.plans import layouts as ly
 from marquee.plans import lookups as lk
 from tests.oracle import assert_matches, duck
@@ -80,6 +82,9 @@ def test_layout_bucketed(spark, medium, workdir):
 def test_layout_partial(spark, medium, workdir):
     back = ly.layout_partial(spark, medium, root=f"{workdir}/pilot")
     assert_matches(back, "select * from media where media_type = 'tvPilot'", medium)
+    recorded = json.dumps(current_entry(spark, f"{workdir}/pilot"))
+    size = os.path.getsize(f"{medium}/media.parquet")
+    assert "media.parquet" in recorded and str(size) in recorded  # a file replaced under its name shows
 
 
 def test_compact_twice(spark, medium, workdir):

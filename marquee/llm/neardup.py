@@ -4,9 +4,10 @@ The words of a text give its set of shingles, hashed to 64 bits.  One pass over
 the set fills the signature: a bin keeps the smallest hash that falls in it.
 An empty bin borrows from the filled bin that comes first in an order of its
 own (optimal densification), which keeps bins comparable between documents.
-Bands of bins are buckets.  In every bucket the documents are linked with a few
-centres only, so candidates grow with the documents and not with their pairs.
-Every candidate is confirmed on the full shingle sets.
+Bands of bins are buckets.  In every bucket the documents are compared with a few
+centres first, which joins most groups without comparing all their pairs.  Members
+still apart are compared wherever they share one of their rarest shingles, as any
+two similar documents must.  Every candidate is confirmed on the full shingle sets.
 
 Documents with equal sets are one class from the start; only its smallest id
 takes part in the search.
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -30,7 +31,7 @@ from marquee.session import freeze
 
 BANDS, ROWS = 36, 5
 BINS = BANDS * ROWS
-#: Centres drawn in every bucket besides its smallest id.
+#: Centres drawn in every bucket that its busiest member leaves in several groups.
 CENTRES = 8
 MEMORY = 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -150,24 +151,83 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return both.filter(alike).select("u", "v")
 
 
-def _further_pairs(crowded: DataFrame, found: DataFrame) -> DataFrame:
-    """Stars around other centres, in buckets whose members are not all connected yet."""
-    grouped = crowded.join(found, crowded["id"] == found["node"], "left").select(
+def _pairs(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("u"), F.greatest(one, other).alias("v")]
+
+
+def _busiest(crowded: DataFrame) -> DataFrame:
+    """(key, hub): the member of every bucket that meets most others in all its buckets.
+
+    An original shares more buckets with its edited copies than they do with each other.
+    """
+    company = crowded.groupBy("id").agg(F.sum("members").alias("company"))
+    return crowded.join(company, "id").groupBy("key").agg(F.max(F.struct("company", "id"))["id"].alias("hub"))
+
+
+def _divided(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """The members (key, id, group) of those buckets that hold several groups."""
+    grouped = buckets.join(found, buckets["id"] == found["node"], "left").select(
         "key", "id", F.coalesce("component", "id").alias("group")
     )
+    several = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    return grouped.join(several, "key", "left_semi")
+
+
+def _centres(divided: DataFrame) -> DataFrame:
+    """(key, centre, centre_group): members drawn from every bucket."""
     chosen = [F.min(F.struct(F.xxhash64("id", "key", F.lit(i)), "id", "group")).alias(f"c{i}") for i in range(CENTRES)]
-    centres = (
-        grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), *chosen)
-        .filter("low < high")
-        .select("key", F.explode(F.array_distinct(F.array(*(f"c{i}" for i in range(CENTRES))))).alias("c"))
+    return (
+        divided.groupBy("key").agg(*chosen)
+        .select("key", F.explode(F.array(*(f"c{i}" for i in range(CENTRES)))).alias("c"))
         .select("key", F.col("c.id").alias("centre"), F.col("c.group").alias("centre_group"))
         .distinct()
     )
-    apart = (grouped["key"] == centres["key"]) & (grouped["group"] != centres["centre_group"])
-    return (
-        grouped.join(centres, apart)
-        .select(F.least("id", "centre").alias("u"), F.greatest("id", "centre").alias("v")).distinct()
+
+
+def _rare_pairs(buckets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of different groups in ``buckets`` (key, id, group) whose texts share a rare shingle.
+
+    Shingles are ordered from rare to common.  Two similar sets share so many
+    that the first few of one hold one of the first few of the other, so no
+    similar pair is missed; texts that share common passages only don't meet.
+    """
+
+    @pandas_udf("array<long>")
+    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        from marquee.llm import neardup
+
+        for values in batches:
+            yield pd.Series([neardup.shingles(value, size).view("int64") for value in values])
+
+    each = texts.select("id", hashes("text").alias("all")).select(
+        "id", F.size("all").cast("long").alias("n"), F.explode("all").alias("shingle")
+    )
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
+    own = Window.partitionBy("id")
+    # Shingles that no other text has come first; they are counted, not kept.
+    place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("uses", "shingle"))
+    first = (
+        each.join(common, "shingle").withColumn("place", place)
+        .filter(f"place <= n - ({percent} * n + 99) div 100 + 1")
+        .withColumn("early", F.expr(f"place <= n - ({2 * percent} * n + {99 + percent}) div {100 + percent} + 1"))
+        .groupBy("id", "n").agg(
+            F.collect_list("shingle").alias("first"), F.collect_list(F.when(F.col("early"), F.col("shingle"))).alias("early")
+        )
+    )
+    members = freeze(buckets.join(first, "id"))
+    # Of two groups one isn't the bucket's largest, so the largest isn't paired with itself.
+    largest = (
+        members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("texts"))
+        .groupBy("key").agg(F.max(F.struct("texts", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"))
+        .filter("groups > 1")
     )
+    a = members.join(largest, "key").filter("group <> largest").alias("a")
+    met = F.expr(f"""
+        a.key = b.key and a.group <> b.group
+        and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)
+        and (a.n <= b.n and arrays_overlap(a.early, b.first) or b.n <= a.n and arrays_overlap(b.early, a.first))
+    """)
+    return a.join(members.alias("b"), met).select(*_pairs("a.id", "b.id")).distinct()
 
 
 def near_duplicates(
@@ -186,13 +246,24 @@ def near_duplicates(
     known = prints.filter("set_key is not null and id is not null")
     classes = known.groupBy("set_key").agg(F.min(F.struct("id", "bands")).alias("first"))
     members = classes.select("first.id", F.explode("first.bands").alias("key"))
-    shared = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    crowded = freeze(members.join(shared.select("key", "low"), "key"))
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    crowded = freeze(members.join(shared, "key"))
     texts = freeze(rows.join(crowded.select("id").distinct(), "id", "left_semi"))
 
-    pairs = crowded.filter("id <> low").select(F.col("low").alias("u"), F.col("id").alias("v")).distinct()
-    found = components(_confirmed(pairs, texts, size, percent))
-    links = _confirmed(_further_pairs(crowded, found), texts, size, percent)
+    # What has been compared with its whole bucket is left out of the later comparisons there.
+    stars = freeze(crowded.join(_busiest(crowded), "key").filter("id <> hub").select("key", "id", "hub"))
+    found = components(_confirmed(stars.select(*_pairs("id", "hub")).distinct(), texts, size, percent))
+
+    divided = freeze(_divided(stars, found))
+    centres = freeze(_centres(divided))
+    apart = divided.join(centres, "key").filter(F.col("group") != F.col("centre_group"))
+    links = _confirmed(apart.select(*_pairs("id", "centre")).distinct(), texts, size, percent)
+    found = components(links.union(found.select("component", "node")))
+
+    drawn = centres.select("key", F.col("centre").alias("id"))
+    apart = freeze(_divided(divided.select("key", "id").join(drawn, ["key", "id"], "left_anti"), found))
+    rare = _rare_pairs(apart, texts.join(apart.select("id").distinct(), "id", "left_semi"), size, percent)
+    links = _confirmed(rare, texts, size, percent)
     groups = components(links.union(found.select("component", "node")))
 
     firsts = known.groupBy("set_key").agg(F.min("id").alias("first"))

@@ -11,7 +11,9 @@ other scripts) stands out in these measures:
 
 The rejection bands of a language are the median of all its documents plus and
 minus a number of robust deviations, so most documents of a language must be
-ordinary prose.  Short texts vary more: their bands widen with the inverse
+ordinary prose.  A language is held against its own documents only, however few
+it has: scripts and languages differ more from each other than noise from prose.
+Short texts vary more: their bands widen with the inverse
 square root of their token count.
 """
 
@@ -135,8 +137,6 @@ BANDS = (
     ("byte_share", 7.0, 7.0, 0.5),
     ("entropy", 4.0, 10.0, 1.0),
 )
-#: Languages with fewer documents are held against the bands of all documents.
-FEW_DOCUMENTS = 200
 #: The tokens from which on bands no longer narrow much.
 STEADY_TOKENS = 1500
 
@@ -156,22 +156,15 @@ def _with_language(rows: DataFrame, table: DataFrame, how: str = "inner") -> Dat
 def rejection_bands(measured: DataFrame) -> DataFrame:
     """Per language the median and deviation of every measure.
 
-    ``band`` names the language; one more row without a name holds all
-    documents together.  Languages of fewer than ``FEW_DOCUMENTS`` documents
-    have no row.  Medians are approximate percentiles over all rows with
-    tokens; deviations are divided by what a text's token count explains.
+    ``band`` names the language.  Medians are approximate percentiles over all
+    its rows with tokens; deviations are divided by what a text's token count
+    explains.
     """
     names = [name for name, *_ in BANDS]
-    texts = measured.filter("n_tokens > 0").select(
-        F.explode(F.array("language", F.lit(None))).alias("language"), "n_tokens", *names
-    )
+    texts = measured.filter("n_tokens > 0").select("language", "n_tokens", *names)
     middles = freeze(
         texts.groupBy(F.col("language").alias("band"))
-        .agg(
-            F.count(F.lit(1)).alias("documents"),
-            *(F.percentile_approx(name, 0.5, 1000).alias(f"{name}_mid") for name in names),
-        )
-        .filter((F.col("documents") >= FEW_DOCUMENTS) | F.col("band").isNull())
+        .agg(*(F.percentile_approx(name, 0.5, 1000).alias(f"{name}_mid") for name in names))
     )
     return freeze(
         _with_language(texts, middles)
@@ -209,19 +202,14 @@ def fertility_rules(
         .withColumn("byte_share", F.col("n_byte_tokens") / F.greatest("n_tokens", F.lit(1)))
     )
     bands = rejection_bands(measured)
-    general = bands.filter("band is null").first()  # for languages without a row; None if no text has tokens
     inside = F.lit(True)
     for name, below, above, _ in BANDS:
-        middle, deviation = (
-            F.coalesce(F.col(f"{name}_{part}"), F.lit(general[f"{name}_{part}"] if general else 1.0))
-            for part in ("mid", "dev")
-        )
-        off = (F.col(name) - middle) / (deviation * _stray())
+        off = (F.col(name) - F.col(f"{name}_mid")) / (F.col(f"{name}_dev") * _stray())
         inside = inside & (off >= -below) & (off <= above)
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return (
         _with_language(measured, bands, "left")
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & inside)
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))  # no band: no text has tokens
         .select(*measured.columns, "base_failed", "kept")
     )

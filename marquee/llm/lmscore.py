@@ -6,9 +6,9 @@ bigram's probability is mixed from its own and its token's frequency.  The loss
 of a token is its negative log-probability; a document's score is the mean of
 target loss less background loss, so a lower score is closer to the target.
 
-Bigrams are hashed to a fixed number of places that both models share.  The
-models then fit every executor at any size of the corpus, though all of it is
-counted.
+Every bigram has its own exact count.  As their number grows with the corpus, no
+executor holds them all: texts are dealt into blocks, each block's distinct
+bigrams get their counts from the whole corpus, and come back to the block.
 """
 
 from __future__ import annotations
@@ -17,33 +17,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from marquee.llm.packing import TokenIds
 from marquee.llm.shipping import ship_package
+from marquee.session import freeze
 
 UNIGRAMS = 1 << 16
-BIGRAMS = 1 << 20
-CHUNK = 1 << 14  # counts that travel in one row
+START = UNIGRAMS  # stands before the first token of a text
+BLOCK = 1 << 20  # tokens whose distinct bigrams are looked up together
 #: How many times a token must have been seen for its bigrams to weigh as much as single tokens.
 STRENGTH = 5.0
 
 _TOKENIZERS: dict[str, TokenIds] = {}
 
 
-def token_ids(text: str | None, tokenizer: TokenIds) -> np.ndarray:
-    return np.frombuffer(tokenizer.of_text(text), "<u4").astype("int64")
+def previous(ids: np.ndarray) -> np.ndarray:
+    return np.concatenate([[START], ids[:-1]]) if len(ids) else ids
 
 
-def places(ids: np.ndarray) -> np.ndarray:
-    """Where the bigrams of a text are counted; its first token follows token 0."""
-    before = np.zeros_like(ids)
-    before[1:] = ids[:-1]
-    mixed = (before * UNIGRAMS + ids).astype("uint64") * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(44)).astype("int64")
+def bigrams(ids: np.ndarray) -> np.ndarray:
+    """Every token and the one before it, as one number."""
+    return previous(ids) * UNIGRAMS + ids
 
 
 def worker_tokenizer(name: str, definition: Broadcast) -> TokenIds:
@@ -52,52 +52,74 @@ def worker_tokenizer(name: str, definition: Broadcast) -> TokenIds:
     return _TOKENIZERS[name]
 
 
-def count_ngrams(spark: SparkSession, texts: DataFrame, name: str, definition: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    """Single tokens and bigrams of all ``texts`` (is_target, text): arrays [background, target] of counts.
+def in_blocks(texts: DataFrame) -> DataFrame:
+    """``texts`` (doc_id, is_target, ids) with the number of their block; a text is never split."""
 
-    Each task sums what it reads; the sums meet by place, so no row grows with
-    the corpus.
-    """
-
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, filled = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            numbers = []
+            for ids in batch.column("ids"):
+                tokens = len(ids.as_py()) // 2 + 1
+                if filled and filled + tokens > BLOCK:
+                    block, filled = block + 1, 0
+                filled += tokens
+                numbers.append(block)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], [*batch.schema.names, "block"])
+
+    return texts.mapInArrow(dealt, StructType([*texts.schema.fields, StructField("block", LongType())]))
+
+
+def block_bigrams(blocks: DataFrame) -> DataFrame:
+    """(block, bigram, background, target): how often every block has its bigrams, in all and in chosen texts."""
+
+    def counts(block: int, texts: list[np.ndarray], chosen: list[bool]) -> pa.RecordBatch:
+        found, at = np.unique(np.concatenate(texts), return_inverse=True)
+        wanted = np.repeat(chosen, [len(text) for text in texts])
+        columns = [np.full(len(found), block), found, np.bincount(at, minlength=len(found)), np.bincount(at[wanted], minlength=len(found))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, pa.int64()) for column in columns], ["block", "bigram", "background", "target"]
+        )
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from marquee.llm import lmscore
 
-        tokenizer = lmscore.worker_tokenizer(name, definition)
-        counts = np.zeros((2, UNIGRAMS + BIGRAMS), "int64")
+        current, texts, chosen = None, [], []
         for batch in batches:
-            for chosen, text in zip(batch["is_target"], batch["text"], strict=True):
-                ids = lmscore.token_ids(text, tokenizer)
-                for at in (ids, UNIGRAMS + lmscore.places(ids)):
-                    np.add.at(counts[0], at, 1)
-                    if chosen:
-                        np.add.at(counts[1], at, 1)
-        for start in range(0, UNIGRAMS + BIGRAMS, CHUNK):
-            part = counts[:, start : start + CHUNK]
-            if part.any():
-                yield pd.DataFrame({"chunk": [start // CHUNK], "counts": [part.tobytes()]})
-
-    def added(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(2 * CHUNK, "int64")
-        for batch in batches:
-            for part in batch["counts"]:
-                total += np.frombuffer(part, "int64")
-        yield pd.DataFrame({"chunk": [key[0]], "counts": [total.tobytes()]})
+            for block, is_target, ids in zip(*(batch.column(c).to_pylist() for c in ("block", "is_target", "ids")), strict=True):
+                if block != current and texts:
+                    yield counts(current, texts, chosen)
+                    texts, chosen = [], []
+                current = block
+                texts.append(lmscore.bigrams(np.frombuffer(ids, "<u2").astype("int64")))
+                chosen.append(is_target)
+        if texts:
+            yield counts(current, texts, chosen)
+
+    return blocks.select("block", "is_target", "ids").mapInArrow(
+        counted, "block long, bigram long, background long, target long"
+    )
 
-    kind = "chunk int, counts binary"
-    counts = np.zeros((2, UNIGRAMS + BIGRAMS))
-    for row in texts.mapInPandas(summed, kind).groupBy("chunk").applyInPandas(added, kind).toLocalIterator():
-        start = row["chunk"] * CHUNK
-        counts[:, start : start + CHUNK] = np.frombuffer(row["counts"], "int64").reshape(2, CHUNK)
-    return counts[:, :UNIGRAMS].astype("float32"), counts[:, UNIGRAMS:].astype("float32")
 
+def count_tokens(pairs: DataFrame) -> np.ndarray:
+    """How often every token, and the start of a text, occurs: rows background and target."""
+    first = F.col("bigram") >= START * UNIGRAMS
+    totals = pairs.groupBy((F.col("bigram") % UNIGRAMS).alias("token"), first.alias("first")).agg(
+        F.sum("background").alias("background"), F.sum("target").alias("target")
+    )
+    counts = np.zeros((2, UNIGRAMS + 1))
+    for row in totals.toLocalIterator():
+        both = (row["background"], row["target"])
+        counts[:, row["token"]] += both
+        if row["first"]:
+            counts[:, START] += both
+    return counts
 
-def losses(ids: np.ndarray, unigrams: np.ndarray, bigrams: np.ndarray, total: float) -> np.ndarray:
-    """Each token's loss, in nats, under the model of these counts of ``total`` tokens."""
-    alone = (unigrams[ids] + 0.5) / (total + 0.5 * UNIGRAMS)
-    pairs = bigrams[places(ids)]
-    before = np.zeros(len(ids))
-    before[1:] = unigrams[ids[:-1]]
-    return -np.log((pairs + STRENGTH * alone) / (np.maximum(before, pairs) + STRENGTH))
+
+def losses(ids: np.ndarray, pairs: np.ndarray, tokens: np.ndarray, total: float) -> np.ndarray:
+    """Each token's loss, in nats, under a model of ``total`` tokens with these counts of bigrams and tokens."""
+    alone = (tokens[ids] + 0.5) / (total + 0.5 * UNIGRAMS)
+    return -np.log((pairs + STRENGTH * alone) / (tokens[previous(ids)] + STRENGTH))
 
 
 def cross_entropy_difference(
@@ -118,29 +140,51 @@ def cross_entropy_difference(
     definition = spark.sparkContext.broadcast(rules)
     name = f"{spark.sparkContext.applicationId} {tokenizer_path}"
     wanted = targets.select(F.col(doc_id).alias("_id"), F.lit(True).alias("_chosen")).dropna().distinct()
-    texts = docs.join(wanted, docs[doc_id] == wanted["_id"], "left").select(
-        F.coalesce("_chosen", F.lit(False)).alias("is_target"), docs[text].alias("text")
-    )
-    counted = spark.sparkContext.broadcast(count_ngrams(spark, texts, name, definition))
 
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("binary")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         from marquee.llm import lmscore
 
         tokenizer = lmscore.worker_tokenizer(name, definition)
-        unigrams, bigrams = counted.value
-        totals = unigrams.sum(axis=1, dtype="float64")
         for values in batches:
-            rows = []
-            for value in values:
-                ids = lmscore.token_ids(value, tokenizer)
-                own = [lmscore.losses(ids, unigrams[i], bigrams[i], totals[i]).mean() if len(ids) else None for i in (1, 0)]
-                rows.append((len(ids), *own))
-            yield pd.DataFrame(rows, columns=["n_tokens", "target_loss", "background_loss"]).astype(
-                {"target_loss": float, "background_loss": float}
-            )
+            yield pd.Series([np.frombuffer(tokenizer.of_text(value), "<u4").astype("<u2").tobytes() for value in values])
+
+    texts = docs.select(docs[doc_id].alias("doc_id"), F.coalesce(encoded(docs[text]), F.lit(b"")).alias("ids"))
+    texts = texts.join(wanted, texts["doc_id"] == wanted["_id"], "left").select(
+        "doc_id", F.coalesce("_chosen", F.lit(False)).alias("is_target"), "ids"
+    )
+    blocks = freeze(in_blocks(texts))
+    pairs = block_bigrams(blocks)
+    counted = spark.sparkContext.broadcast(count_tokens(pairs))
+    everywhere = Window.partitionBy("bigram")  # a block has a bigram once, so common ones stay small
+    known = pairs.select("block", "bigram", *(F.sum(c).over(everywhere).alias(c) for c in ("background", "target")))
+
+    def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
+        from marquee.llm import lmscore
 
+        tokens = counted.value
+        totals = tokens[:, : lmscore.UNIGRAMS].sum(axis=1)
+        found = known.column("bigram").to_numpy()
+        order = np.argsort(found)
+        found = found[order]
+        counts = [known.column(c).to_numpy()[order] for c in ("background", "target")]
+        rows = []
+        for value in texts.column("ids").to_pylist():
+            ids = np.frombuffer(value, "<u2").astype("int64")
+            at = np.searchsorted(found, lmscore.bigrams(ids))
+            own = [float(lmscore.losses(ids, counts[i][at], tokens[i], totals[i]).mean()) if len(ids) else None for i in (1, 0)]
+            rows.append((len(ids), *own))
+        n_tokens, target, background = zip(*rows, strict=True)
+        return pa.table({
+            "doc_id": texts.column("doc_id"), "n_tokens": pa.array(n_tokens, pa.int64()),
+            "target_loss": pa.array(target, pa.float64()), "background_loss": pa.array(background, pa.float64()),
+        })
+
+    result = StructType([
+        StructField("doc_id", blocks.schema["doc_id"].dataType), StructField("n_tokens", LongType()),
+        StructField("target_loss", DoubleType()), StructField("background_loss", DoubleType()),
+    ])
     return (
-        docs.select(docs[doc_id].alias("doc_id"), scored(docs[text]).alias("_s")).select("doc_id", "_s.*")
+        blocks.select("block", "doc_id", "ids").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(scored, result)
         .withColumn("score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))
     )

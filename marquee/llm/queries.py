@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import extraction, fertility, lmscore, mixing, neardup, packing, quality, substrings, tokens, topk
+from marquee.llm import (
+    divergence,
+    extraction,
+    fertility,
+    lmscore,
+    mixing,
+    neardup,
+    packing,
+    quality,
+    substrings,
+    tokens,
+    topk,
+)
 from marquee.session import freeze
 
 
@@ -111,3 +123,8 @@ def language_model_scores(
     return lmscore.cross_entropy_difference(
         _read(spark, folder, "documents"), labels.filter("quality = 1 and toxic = 0"), _vocabulary(tokenizer, vocabularies)
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of every language differ from each other, and the terms they overuse."""
+    return divergence.source_divergence(_read(spark, folder, "documents"))

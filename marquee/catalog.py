@@ -189,20 +189,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a folder.
+def table_files(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Where the rows of one table of a folder lie.
 
-    The folder holds either ``<name>.parquet`` per table, or tables published
-    by this library (``<name>/_log``), whose current version is read.
+    The folder holds ``<name>.parquet`` per table, tables published one by one
+    (``<name>/_log``), or tables published together (``_log``).
     """
-    from marquee.operators.publish import path_exists, read_current
-
-    path = table_path(folder, name)
-    if not path_exists(spark, path):
-        published = f"{folder.rstrip('/')}/{name}"
-        if path_exists(spark, f"{published}/_log"):
-            return read_current(spark, published)
-    return spark.read.parquet(path)
+    from marquee.operators.publish import current_entry, entry_paths, path_exists
+
+    path, published = table_path(folder, name), f"{folder.rstrip('/')}/{name}"
+    if path_exists(spark, path):
+        return [path]
+    if path_exists(spark, f"{published}/_log"):
+        return entry_paths(published, current_entry(spark, published))
+    together = current_entry(spark, folder) or {}
+    return together.get("tables", {}).get(name, [path])
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the current version of one table of a folder."""
+    return spark.read.parquet(*table_files(spark, folder, name))
 
 
 class Catalogue:

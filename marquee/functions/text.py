@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,21 @@ def starts_with(col: Column, prefix: str) -> Column:
     return col.startswith(prefix)
 
 
+def wildcard_match(col: Column, pattern: str) -> Column:
+    """Whether the whole text fits ``pattern``: ``%`` any run of characters, ``_`` exactly one.
+
+    A backslash makes the next character literal; at the end it stands for itself.  The fixed
+    text before the first wildcard is tested on its own as well, which the Parquet reader can do.
+    """
+    pieces = re.findall(r"(?s)\\.|.", pattern)
+    literal = [p[-1] if len(p) == 2 else None if p in "%_" else p for p in pieces]
+    prefix = "".join(itertools.takewhile(lambda c: c is not None, literal))
+    if None not in literal:
+        return col == prefix
+    marked = "".join(p if c is None else "\\" + c if c in "%_\\" else c for p, c in zip(pieces, literal, strict=True))
+    return col.startswith(prefix) & col.like(marked) if prefix else col.like(marked)
+
+
 def register_sql_functions(spark: SparkSession) -> None:
     """Register the catalogue's label function for SQL users of the session."""
     spark.sql(

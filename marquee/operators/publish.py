@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -158,6 +159,25 @@ def publish_table(
     return table
 
 
+def publish_together(
+    spark: SparkSession,
+    root: str,
+    frames: Mapping[str, DataFrame],
+    placed: Mapping[str, list[str]] | None = None,
+) -> None:
+    """Write several tables, then switch readers of ``root`` to all of them at once.
+
+    ``placed`` names tables whose files already stand where they will stay.  If a
+    write fails, every table remains as it was.
+    """
+    target = f"{root.rstrip('/')}/data-{uuid.uuid4().hex[:12]}"
+    tables = dict(placed or {})
+    for name, df in frames.items():
+        df.write.mode("errorifexists").parquet(f"{target}/{name}")
+        tables[name] = [f"{target}/{name}"]
+    VersionLog(spark, root).append({"tables": tables})
+
+
 def store_value(spark: SparkSession, root: str, value: dict) -> int:
     """Durably record a small value (a counter, a progress mark)."""
     return VersionLog(spark, root).append(value)

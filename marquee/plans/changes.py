@@ -8,16 +8,19 @@ leaves the table as it was, and counters advance only after a publish.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.catalog import SPECS
-from marquee.operators.relational import conform
+from marquee.catalog import CATALOGUE_NAMES, SPECS, read_table, table_files
+from marquee.operators.constraints import union_all
 from marquee.operators.keys import MAX_BIGINT, assign_identity, assign_serial, assign_stepped
+from marquee.operators.publish import publish_together
+from marquee.operators.relational import conform
 from marquee.operators.warehouse import Warehouse
-from marquee.session import scratch_dir
+from marquee.session import freeze, scratch_dir, store_dir
 
 SERIAL_TABLES = ("person", "media", "profession", "aka")
 
@@ -27,8 +30,11 @@ def _warehouse(spark: SparkSession, folder: str, root: str | None) -> Warehouse:
 
 
 def realign_sequence(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Move each serial counter to its table's largest id and store it."""
-    wh = _warehouse(spark, folder, root)
+    """Move each serial counter to its table's largest id and store it.
+
+    Without ``root`` the counters lie in the folder kept for ``folder``, where later sessions find them.
+    """
+    wh = _warehouse(spark, folder, root or store_dir(spark, "warehouse", folder))
     parts = [wh.read(t).agg(F.lit(t).alias("table_name"), F.max("id").alias("last_value")) for t in SERIAL_TABLES]
     report = parts[0]
     for p in parts[1:]:
@@ -119,41 +125,113 @@ def insert_through_movie_view(wh: Warehouse, batch: DataFrame, order: Sequence[s
     return frozen
 
 
+@dataclass(frozen=True)
+class Change:
+    """Delete the rows of ``table`` where ``where`` is true, or give their columns the values of ``set``."""
+
+    table: str
+    where: str | Column
+    set: Mapping[str, str | Column] | None = None
+
+
+#: Credits of people with even ids go, films get their missing type, and films before 1850 go.
+DEFAULT_CHANGES = (
+    Change("play", "actor_id % 2 = 0"),
+    Change("media", "media_type is null", {"media_type": "'movie'"}),
+    Change("media", "media_type = 'movie' and release_year < 1850"),
+)
+
+
+def _as_column(value: str | Column) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
+
+
+def _changed(table: DataFrame, changes: Sequence[tuple[int, Change]]) -> DataFrame:
+    """All rows, deleted ones marked ``_gone``, with a mark ``_hit<n>`` per change that touched them."""
+    rows = table.withColumn("_gone", F.lit(False))
+    for number, change in changes:
+        hit = f"_hit{number}"
+        rows = rows.withColumn(hit, ~F.col("_gone") & F.coalesce(_as_column(change.where), F.lit(False)))
+        if change.set is None:
+            rows = rows.withColumn("_gone", F.col("_gone") | F.col(hit))
+        else:  # all new values are computed from the old ones
+            rows = rows.withColumns({
+                c: F.when(F.col(hit), _as_column(v).cast(table.schema[c].dataType)).otherwise(F.col(c))
+                for c, v in change.set.items()
+            })
+    return rows
+
+
+def apply_changes(
+    spark: SparkSession, folder: str, changes: Sequence[Change] = DEFAULT_CHANGES, root: str | None = None
+) -> DataFrame:
+    """Apply deletes and updates in order and publish all changed tables together.
+
+    A row is touched where the condition is true, not where it is false or NULL, and each
+    statement sees the effect of those before it.  ``root`` then holds the whole catalogue, its
+    unchanged tables in their old files.  If anything fails, nothing is published.  Returns per
+    statement the rows it touched and the table's rows after it; :func:`touched_rows` has the rows.
+    """
+    if not changes:
+        raise ValueError("no changes given")
+    numbered: dict[str, list[tuple[int, Change]]] = {}
+    for number, change in enumerate(changes, 1):
+        numbered.setdefault(change.table, []).append((number, change))
+    frames, reports = {}, []
+    for name, own in numbered.items():
+        table = read_table(spark, folder, name)
+        rows = _changed(table, own)
+        frames[name] = rows.filter("not _gone").select(table.columns)
+        gone = F.lit(False)
+        lines, counts = [], []
+        for number, change in own:
+            if change.set is None:
+                gone = gone | F.col(f"_hit{number}")
+            counts += [F.count_if(f"_hit{number}").alias(f"hit{number}"), F.count_if(~gone).alias(f"left{number}")]
+            lines.append(F.struct(
+                F.lit(number).alias("statement"), F.lit(name).alias("table_name"),
+                F.lit("delete" if change.set is None else "update").alias("action"),
+                F.col(f"hit{number}").alias("rows_changed"), F.col(f"left{number}").alias("rows_after"),
+            ))
+        reports.append(rows.agg(*counts).select(F.inline(F.array(*lines))))
+    others = {name: table_files(spark, folder, name) for name in CATALOGUE_NAMES if name not in frames}
+    report = freeze(union_all(reports))
+    publish_together(spark, root or scratch_dir(spark, "changed-catalogue"), frames, others)
+    return report
+
+
+def touched_rows(spark: SparkSession, folder: str, changes: Sequence[Change], statement: int) -> DataFrame:
+    """The rows that one of the statements deletes or updates: deleted ones as they were, updated ones as they become.
+
+    ``folder`` holds the tables as they were before the changes.
+    """
+    name = changes[statement - 1].table
+    own = [(n, c) for n, c in enumerate(changes[:statement], 1) if c.table == name]
+    table = read_table(spark, folder, name)
+    return _changed(table, own).filter(f"_hit{statement}").select(table.columns)
+
+
+def _change_one(wh: Warehouse, change: Change) -> DataFrame:
+    """Write the changed table as a new version in one job and switch to it; return the touched rows."""
+    table = wh.read(change.table)
+    rows = _changed(table, [(1, change)])
+    wh.publish(change.table, rows.filter("not _gone").select(table.columns))
+    return rows.filter("_hit1").select(table.columns)
+
+
 def delete_where(
     spark: SparkSession, folder: str, media_ids: Sequence[int] = (9,), root: str | None = None
 ) -> DataFrame:
     """Delete the acting credits of the given titles; return the deleted rows.
 
-    A row is deleted only when its condition is true (a NULL media_id is
-    kept).  Only the files holding deleted rows are rewritten (without
-    them); the new ``play`` is published in one switch and its row count is
-    checked against the original minus the deleted rows.
+    A row is deleted only when its condition is true (a NULL media_id is kept).
     """
-    wh = _warehouse(spark, folder, root)
-    play = wh.read("play")
-    cond = F.coalesce(F.col("media_id").isin(list(media_ids)), F.lit(False))
-    deleted = play.filter(cond)
-    total = play.count()
-    n_deleted = deleted.count()
-    table, _ = wh.rewrite_files("play", cond, lambda rows: rows.filter(~cond))
-    if table.count() != total - n_deleted:
-        raise RuntimeError("delete changed more rows than it matched")
-    return deleted
+    return _change_one(_warehouse(spark, folder, root), Change("play", F.col("media_id").isin(list(media_ids))))
 
 
 def update_returning(
     spark: SparkSession, folder: str, media_id: int = 9, media_type: str = "tvMovie", root: str | None = None
 ) -> DataFrame:
-    """Set a new media type on every row of one media id; return the changed rows.
-
-    Only the files holding that id are rewritten; the rest of the table is
-    carried into the new version untouched.
-    """
-    wh = _warehouse(spark, folder, root)
-    hit = F.coalesce(F.col("id") == media_id, F.lit(False))
-    table, _ = wh.rewrite_files(
-        "media",
-        hit,
-        lambda rows: rows.withColumn("media_type", F.when(hit, F.lit(media_type)).otherwise(F.col("media_type"))),
-    )
-    return table.filter(F.col("id") == media_id)
+    """Set a new media type on every row of one media id; return the changed rows."""
+    change = Change("media", F.col("id") == media_id, {"media_type": F.lit(media_type)})
+    return _change_one(_warehouse(spark, folder, root), change)

@@ -82,6 +82,32 @@ def episode_link_issues(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+#: Credits of each kind: their table, its person column, and the professions that match.
+CREDIT_KINDS = (
+    ("acting", "play", "actor_id", ("actor", "actress")),
+    ("directing", "directed", "director_id", ("director",)),
+)
+
+
+def credits_without_profession(spark: SparkSession, folder: str) -> DataFrame:
+    """People with acting or directing credits but no such profession, with their credits.
+
+    Credits are counted per person before they move, so prolific people are one row.
+    Profession names match in any case and with white space at either end.
+    """
+    c = Catalogue(spark, folder)
+    name = F.lower(F.regexp_replace("name", r"(?U)^\s+|\s+$", ""))
+    held = c.have_profession.join(c.profession.select(F.col("id").alias("prof_id"), name.alias("held")), "prof_id")
+    people = c.person.select(F.col("id").alias("person_id")).distinct()
+    gaps = []
+    for kind, table, person, professions in CREDIT_KINDS:
+        credits = c.table(table).groupBy(F.col(person).alias("person_id")).agg(F.count(F.lit(1)).alias("credits"))
+        matched = held.filter(F.col("held").isin(*professions)).select("person_id").distinct()
+        lacking = credits.join(people, "person_id", "left_semi").join(matched, "person_id", "left_anti")
+        gaps.append(lacking.select("person_id", F.lit(kind).alias("credit_kind"), "credits"))
+    return union_all(gaps)
+
+
 def _not_null_sql() -> str:
     parts = [
         f"select '{s.name}' as table_name, '{c}' as column_name, count(*) filter (where \"{c}\" is null) as null_rows from {s.name}"
@@ -148,3 +174,13 @@ f as (
 )
 select * from f where missing_series or missing_episode or self_link or series_not_a_series
 """
+
+CREDITS_WITHOUT_PROFESSION_SQL = """
+with credits as (select actor_id as person_id, 'acting' as credit_kind, count(*) as credits from play group by actor_id
+                 union all select director_id, 'directing', count(*) from directed group by director_id),
+held as (select h.person_id, trim(lower(p.name), e' \\t\\n\\r') as name from have_profession h join profession p on p.id = h.prof_id)
+select * from credits c
+where c.person_id in (select id from person)
+  and not exists (select 1 from held h where h.person_id = c.person_id
+                  and case c.credit_kind when 'acting' then h.name in ('actor', 'actress') else h.name = 'director' end)
+"""

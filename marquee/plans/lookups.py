@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalogue
-from marquee.functions.text import casefold_equals, regex_search, starts_with
+from marquee.functions.text import casefold_equals, regex_search, starts_with, wildcard_match
 from marquee.operators.ranking import top_k, value_ranks
 from marquee.operators.relational import number_within_groups
 from marquee.plans.films import DEFAULT_NAMES
@@ -88,6 +88,11 @@ def movie_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(MOVIE_VIEW)
 
 
+def movies_title_like(spark: SparkSession, folder: str, pattern: str = "%House%") -> DataFrame:
+    """Movies whose whole title fits a pattern with the wildcards ``%`` and ``_``."""
+    return movie_view(spark, folder).filter(wildcard_match(F.col("title"), pattern))
+
+
 def distinct_media_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct media type text, NULL included, with its row count."""
     return Catalogue(spark, folder).media.groupBy("media_type").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -143,5 +148,9 @@ PEOPLE_MISSING_BIRTHDATE_SQL = """select * from person where birthdate is null a
  and birth_year < 1950 and not (death_year is not null and death_year < birth_year)"""
 MOVIE_VIEW_SQL = """select id, title, original_title, release_year as year, duration_mn, media_type
  from media where media_type = 'movie'"""
+MOVIES_TITLE_LIKE_SQL = """
+select id, title, original_title, release_year as year, duration_mn, media_type from media
+where media_type = 'movie' and title like '%House%'
+"""
 DISTINCT_MEDIA_TYPES_SQL = "select media_type, count(*) as n_rows from media group by media_type"
 CHECK_RELEASE_YEAR_SQL = "select * from media where release_year < 1850"

@@ -16,6 +16,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SCRATCH_KEY = "marquee.scratch.dir"
 
@@ -61,6 +62,23 @@ def derived_dir(spark: SparkSession, purpose: str, key: str) -> str:
     return os.path.join(root, f"{purpose}-{digest}")
 
 
+def store_dir(spark: SparkSession, purpose: str, folder: str) -> str:
+    """The folder where lasting results about the tables of ``folder`` are kept.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, not in the session's own
+    part of it, so a later session finds what an earlier one stored.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(checkpoint_dir(spark))
+    digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return os.path.join(_strip_scheme(root), "marquee-store", f"{purpose}-{digest}")
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Freeze ``df`` and send it to every executor if it has at most ``rows`` rows."""
+    frozen = freeze(df)
+    return F.broadcast(frozen) if frozen.count() <= rows else frozen
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

@@ -71,14 +71,11 @@ def test_appends_write_only_new_rows_and_compaction_merges(spark, medium, workdi
     assert "parts" not in after and wh.read("person").count() == total
 
 
-def test_delete_rewrites_only_touched_files(spark, medium, workdir):
-    from marquee.operators.publish import current_entry
-
+def test_an_earlier_version_stays_readable_after_a_delete(spark, medium, workdir):
     root = f"{workdir}/wh"
-    wh = Warehouse(spark, root, medium)
-    # Spread play over many files first, so a delete touches only some.
-    wh.publish("play", wh.read("play").repartition(16, "media_id"))
+    before = Warehouse(spark, root, medium)
+    before.publish("play", before.read("play"))
+    old = before.read("play")
     changes.delete_where(spark, medium, [9], root=root)
-    entry = current_entry(spark, f"{root}/play")
-    assert 1 < len(entry["parts"]) <= 16
-    assert_matches(wh.read("play"), "select * from play where not coalesce(media_id = 9, false)", medium)
+    assert_matches(old, "select * from play", medium)
+    assert_matches(before.read("play"), "select * from play where not coalesce(media_id = 9, false)", medium)

@@ -4,10 +4,12 @@ The words of a text give its set of shingles, hashed to 64 bits.  One pass over
 the set fills the signature: a bin keeps the smallest hash that falls in it.
 An empty bin borrows from the filled bin that comes first in an order of its
 own (optimal densification), which keeps bins comparable between documents.
-Bands of bins are buckets.  In every bucket the documents are compared with a few
-centres first, which joins most groups without comparing all their pairs.  Members
-still apart are compared wherever they share one of their rarest shingles, as any
-two similar documents must.  Every candidate is confirmed on the full shingle sets.
+Bands of bins are buckets.  In every bucket the documents are compared with one centre
+first, a star of candidate pairs that joins most groups.  A bucket that still holds
+several groups is then searched by one task, or in blocks if it is large: whoever isn't
+in the bucket's largest group is compared with all members of other groups, and only
+pairs that join two groups leave the task.  So the rows stay in proportion to the
+buckets and no link is lost.  Every link is confirmed on the full shingle sets.
 
 Documents with equal sets are one class from the start; only its smallest id
 takes part in the search.
@@ -19,11 +21,10 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from marquee.llm.graph import components
 from marquee.llm.shipping import ship_package
@@ -31,8 +32,8 @@ from marquee.session import freeze
 
 BANDS, ROWS = 36, 5
 BINS = BANDS * ROWS
-#: Centres drawn in every bucket that its busiest member leaves in several groups.
-CENTRES = 8
+#: Shingles that are compared at once; a bucket with more is cut into blocks that meet in pairs.
+BLOCK = 1_000_000
 MEMORY = 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,55 +101,47 @@ def band_keys(smallest: np.ndarray) -> np.ndarray:
     return keys.view("int64")
 
 
-def fingerprints(spark: SparkSession, text: Column, size: int) -> Column:
-    """A struct of the text's set size, a 128-bit key of its set, and its band keys."""
-    ship_package(spark)
+def fingerprints(texts: DataFrame, size: int) -> DataFrame:
+    """(id, n_shingles, set_key, bands) of texts (id, text): set size, a 128-bit key of the set, band keys."""
+    ship_package(texts.sparkSession)
 
-    @pandas_udf("n_shingles long, set_key binary, bands array<long>")
-    def made(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from marquee.llm import neardup
 
-        for texts in batches:
-            rows = []
-            for value in texts:
-                found = neardup.shingles(value, size)
-                if len(found):
-                    key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-                    rows.append((len(found), key, neardup.band_keys(neardup.signature(found))))
-                else:
-                    rows.append((0, None, None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands"])
+        for batch in batches:
+            sizes, keys, bands = [], [], []
+            for value in batch.column("text"):
+                found = neardup.shingles(value.as_py(), size)
+                sizes.append(len(found))
+                keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
+                bands.append(neardup.band_keys(neardup.signature(found)) if len(found) else None)
+            columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.record_batch([batch.column("id"), *columns], ["id", "n_shingles", "set_key", "bands"])
         neardup._HASHES.clear()  # workers live on; the next job needs the memory
 
-    return made(text)
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "text").mapInArrow(made, f"id {kind}, n_shingles long, set_key binary, bands array<long>")
 
 
-def similar(spark: SparkSession, left: Column, right: Column, size: int, percent: int) -> Column:
-    """Whether the full shingle sets of two texts share at least ``percent`` of their union."""
-    ship_package(spark)
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (u, v) whose texts (id, text) share ``percent`` of the union of their full shingle sets."""
+    left = texts.select(F.col("id").alias("u"), F.col("text").alias("left"))
+    right = texts.select(F.col("id").alias("v"), F.col("text").alias("right"))
 
-    @pandas_udf("boolean")
-    def alike(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from marquee.llm import neardup
 
-        for lefts, rights in batches:
+        for batch in batches:
             found = []
-            for one, other in zip(lefts, rights, strict=True):
-                a, b = neardup.shingles(one, size), neardup.shingles(other, size)
+            for one, other in zip(batch.column("left"), batch.column("right"), strict=True):
+                a, b = neardup.shingles(one.as_py(), size), neardup.shingles(other.as_py(), size)
                 shared = len(np.intersect1d(a, b, assume_unique=True))
                 found.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield pd.Series(found, dtype=bool)
-
-    return alike(left, right)
-
+            yield batch.select(["u", "v"]).filter(pa.array(found, pa.bool_()))
+        neardup._HASHES.clear()
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (u, v) whose texts (id, text) are similar."""
-    left = texts.select(F.col("id").alias("u"), F.col("text").alias("left"))
-    right = texts.select(F.col("id").alias("v"), F.col("text").alias("right"))
-    both = pairs.join(right, "v").join(left, "u")
-    alike = similar(pairs.sparkSession, F.col("left"), F.col("right"), size, percent)
-    return both.filter(alike).select("u", "v")
+    both = pairs.join(right, "v").join(left, "u").select("u", "v", "left", "right")
+    return both.mapInArrow(alike, pairs.select("u", "v").schema)
 
 
 def _pairs(one: str, other: str) -> list[Column]:
@@ -173,61 +166,68 @@ def _divided(buckets: DataFrame, found: DataFrame) -> DataFrame:
     return grouped.join(several, "key", "left_semi")
 
 
-def _centres(divided: DataFrame) -> DataFrame:
-    """(key, centre, centre_group): members drawn from every bucket."""
-    chosen = [F.min(F.struct(F.xxhash64("id", "key", F.lit(i)), "id", "group")).alias(f"c{i}") for i in range(CENTRES)]
-    return (
-        divided.groupBy("key").agg(*chosen)
-        .select("key", F.explode(F.array(*(f"c{i}" for i in range(CENTRES)))).alias("c"))
-        .select("key", F.col("c.id").alias("centre"), F.col("c.group").alias("centre_group"))
-        .distinct()
-    )
-
+def joining_links(groups: list, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Places of similar sets that join different groups, no more than it takes to join them.
 
-def _rare_pairs(buckets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs of different groups in ``buckets`` (key, id, group) whose texts share a rare shingle.
-
-    Shingles are ordered from rare to common.  Two similar sets share so many
-    that the first few of one hold one of the first few of the other, so no
-    similar pair is missed; texts that share common passages only don't meet.
+    All sets are compared but those of one group, or of groups joined before.
     """
+    number = {group: i for i, group in enumerate(dict.fromkeys(groups))}
+    own = np.array([number[group] for group in groups])
+    sizes = np.array([len(found) for found in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    holders = owner[np.argsort(shingle, kind="stable")]
+    first = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    links = []
+    for i in np.flatnonzero(own != np.bincount(own).argmax()):
+        held = shingle[starts[i] : starts[i + 1]]
+        shared = np.bincount(np.concatenate([holders[first[s] : first[s + 1]] for s in held]), minlength=len(sets))
+        similar = 100 * shared >= percent * (sizes[i] + sizes - shared)
+        for j in np.flatnonzero(similar & (own != own[i])):
+            if own[j] != own[i]:
+                links.append((int(i), int(j)))
+                own[own == own[j]] = own[i]
+    return links
+
+
+def _links_in_buckets(divided: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (u, v) that join the groups of every bucket (key, id, group) as far as its members are similar."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from marquee.llm import neardup
 
-    @pandas_udf("array<long>")
-    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            for place, value in enumerate(batch.column("text")):
+                found = neardup.shingles(value.as_py(), size)
+                columns = [pa.array([len(found)], pa.int64()), pa.array([found.tobytes()], pa.binary())]
+                yield pa.record_batch([batch.column("id").slice(place, 1), *columns], ["id", "n", "shingles"])
+        neardup._HASHES.clear()
+
+    kind = texts.schema["id"].dataType.simpleString()
+    searched = texts.join(divided.select("id").distinct(), "id", "left_semi").select("id", "text")
+    sets = freeze(searched.mapInArrow(hashed, f"id {kind}, n long, shingles binary"))
+    weights = divided.join(sets.select("id", "n"), "id").groupBy("key").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    # Members of a large bucket are dealt to blocks, and every two blocks meet.
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    others = F.expr("filter(sequence(0, blocks - 1), b -> b <> own or blocks = 1)")
+    met = (
+        divided.join(weights, "key").withColumn("own", own).withColumn("other", F.explode(others))
+        .select("key", "id", "group", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+        .join(sets, "id").select("key", "one", "two", "id", "group", "shingles")
+    )
+
+    def compare(members: pa.Table) -> pa.Table:
         from marquee.llm import neardup
 
-        for values in batches:
-            yield pd.Series([neardup.shingles(value, size).view("int64") for value in values])
+        found = [np.frombuffer(value.as_py(), "uint64") for value in members.column("shingles")]
+        links = neardup.joining_links(members.column("group").to_pylist(), found, percent)
+        ids = members.column("id").combine_chunks()
+        ends = [ids.take(pa.array([link[end] for link in links], pa.int64())) for end in (0, 1)]
+        return pa.table(ends, ["u", "v"])
 
-    each = texts.select("id", hashes("text").alias("all")).select(
-        "id", F.size("all").cast("long").alias("n"), F.explode("all").alias("shingle")
-    )
-    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
-    own = Window.partitionBy("id")
-    # Shingles that no other text has come first; they are counted, not kept.
-    place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("uses", "shingle"))
-    first = (
-        each.join(common, "shingle").withColumn("place", place)
-        .filter(f"place <= n - ({percent} * n + 99) div 100 + 1")
-        .withColumn("early", F.expr(f"place <= n - ({2 * percent} * n + {99 + percent}) div {100 + percent} + 1"))
-        .groupBy("id", "n").agg(
-            F.collect_list("shingle").alias("first"), F.collect_list(F.when(F.col("early"), F.col("shingle"))).alias("early")
-        )
-    )
-    members = freeze(buckets.join(first, "id"))
-    # Of two groups one isn't the bucket's largest, so the largest isn't paired with itself.
-    largest = (
-        members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("texts"))
-        .groupBy("key").agg(F.max(F.struct("texts", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"))
-        .filter("groups > 1")
-    )
-    a = members.join(largest, "key").filter("group <> largest").alias("a")
-    met = F.expr(f"""
-        a.key = b.key and a.group <> b.group
-        and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)
-        and (a.n <= b.n and arrays_overlap(a.early, b.first) or b.n <= a.n and arrays_overlap(b.early, a.first))
-    """)
-    return a.join(members.alias("b"), met).select(*_pairs("a.id", "b.id")).distinct()
+    links = met.groupBy("key", "one", "two").applyInArrow(compare, f"u {kind}, v {kind}")
+    return links.select(*_pairs("u", "v")).distinct()
 
 
 def near_duplicates(
@@ -240,9 +240,8 @@ def near_duplicates(
     groups of their own.  Rows with a null id are linked with nothing, have no
     group and are kept.  Other columns are left out.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    prints = freeze(rows.select("id", fingerprints(spark, F.col("text"), size).alias("f")).select("id", "f.*"))
+    prints = freeze(fingerprints(rows, size))
     known = prints.filter("set_key is not null and id is not null")
     classes = known.groupBy("set_key").agg(F.min(F.struct("id", "bands")).alias("first"))
     members = classes.select("first.id", F.explode("first.bands").alias("key"))
@@ -250,20 +249,10 @@ def near_duplicates(
     crowded = freeze(members.join(shared, "key"))
     texts = freeze(rows.join(crowded.select("id").distinct(), "id", "left_semi"))
 
-    # What has been compared with its whole bucket is left out of the later comparisons there.
+    # The centre has been compared with its whole bucket and is left out of the search there.
     stars = freeze(crowded.join(_busiest(crowded), "key").filter("id <> hub").select("key", "id", "hub"))
     found = components(_confirmed(stars.select(*_pairs("id", "hub")).distinct(), texts, size, percent))
-
-    divided = freeze(_divided(stars, found))
-    centres = freeze(_centres(divided))
-    apart = divided.join(centres, "key").filter(F.col("group") != F.col("centre_group"))
-    links = _confirmed(apart.select(*_pairs("id", "centre")).distinct(), texts, size, percent)
-    found = components(links.union(found.select("component", "node")))
-
-    drawn = centres.select("key", F.col("centre").alias("id"))
-    apart = freeze(_divided(divided.select("key", "id").join(drawn, ["key", "id"], "left_anti"), found))
-    rare = _rare_pairs(apart, texts.join(apart.select("id").distinct(), "id", "left_semi"), size, percent)
-    links = _confirmed(rare, texts, size, percent)
+    links = _links_in_buckets(freeze(_divided(stars, found)), texts, size, percent)
     groups = components(links.union(found.select("component", "node")))
 
     firsts = known.groupBy("set_key").agg(F.min("id").alias("first"))

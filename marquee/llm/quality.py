@@ -89,11 +89,11 @@ def fit_rules(
     )
     statistics = text_statistics(docs[text])
     names = list(statistics)
-    rows = freeze(
-        docs.join(F.broadcast(known), docs[doc_id] == F.col("_id"))
-        .select(F.col("_label").alias("label"), *(c.alias(n) for n, c in statistics.items()))
-        .coalesce(4)
+    found = docs.join(F.broadcast(known), docs[doc_id] == F.col("_id")).select(
+        F.col("_label").alias("label"), *(c.alias(n) for n, c in statistics.items())
     )
+    # All tasks search the documents; the few rows found are then put together for the many passes of the fit.
+    rows = freeze(freeze(found).coalesce(4))
     shares = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     good, total = shares.get(1.0, 0), sum(shares.values())
     if good in (0, total):
@@ -120,10 +120,11 @@ def fit_rules(
 def with_score(docs: DataFrame, model: RuleModel, text: str = "text", score: str = "score") -> DataFrame:
     """``docs`` with the probability (0 to 1) that a text is good.
 
-    Null and empty texts get the score of their statistics, which are all 0.
+    Null and empty texts get the score of their statistics, which are all 0.  A column that
+    is named as the score is replaced.
     """
     statistics = text_statistics(docs[text])
-    measured = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"), *(
+    measured = docs.select(F.struct(*(docs[c] for c in docs.columns if c != score)).alias("_row"), *(
         c.alias(n) for n, c in statistics.items()
     ))
     margin = F.lit(model.intercept)

@@ -4,46 +4,68 @@ Each stage takes (spark, docs, folder): the documents that the stage before
 kept, and the folder with the other tables.  :func:`run` writes what a stage
 returns as Parquet under the cluster's shared folder and reads it again for the
 next one, so a lost executor never costs more than the stage at hand.
+
+Documents keep all their columns up to the last stage, whatever their names.  Null
+texts count as empty ones.  Repeated rows are one document from the second stage on,
+but different texts under one id stay documents of their own.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import mixing, neardup, packing, quality, substrings
-from marquee.session import scratch_dir
+from marquee.session import broadcast_if_small, scratch_dir
 
 #: Documents scored below this are rejected.
 LEAST_QUALITY = 0.3
 
 
+def _beside(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with all other columns out of the way in ``rest``."""
+    others = [docs[c] for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("_given"), *others).alias("rest"))
+
+
+def _restored(docs: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    kept = {c: F.col(c) if c in ("doc_id", "text") else F.col("rest")[c] for c in columns} | changed
+    return docs.select(*(kept[c].alias(c) for c in columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = quality.with_score(docs, quality.fit_rules(docs, labels))
-    return scored.filter(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    texts = _beside(docs)
+    scored = quality.with_score(texts, quality.fit_rules(texts, labels))
+    return _restored(scored.filter(F.col("score") >= LEAST_QUALITY), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-duplicates; documents without an id all stay."""
-    kept = neardup.near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id").distinct()
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.select(docs.columns).union(docs.filter("doc_id is null"))
+    """One document of every group of near-duplicates, that of the least id; documents without an id all stay."""
+    text = F.coalesce("text", F.lit(""))
+    named = _beside(docs).withColumn("row", F.concat(F.lpad(F.hex("doc_id"), 16, "0"), F.md5(text)))
+    known = named.filter("doc_id is not null")
+    kept = neardup.near_duplicates(known, doc_id="row").filter("kept").select(F.col("doc_id").alias("row")).distinct()
+    chosen = known.join(kept, "row", "left_semi").dropDuplicates(["row"])
+    return _restored(chosen.unionByName(named.filter("doc_id is null")), docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages that occur earlier; what has no text left goes."""
-    cleaned = substrings.remove_repeats(docs)
+    """Documents without passages that occur earlier; what has no text left goes.
+
+    Different texts that share one id stay whole.
+    """
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    named = _beside(docs).join(broadcast_if_small(shared), "doc_id", "left")
+    cleaned = substrings.remove_repeats(named.withColumn("own", F.when(F.col("rows").isNull(), F.col("doc_id"))), doc_id="own")
     cut = F.size("spans") > 0
     text = F.when(cut, substrings.as_text(F.col("kept"))).otherwise(F.col("text"))
-    size = F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return (
-        cleaned.withColumn("text", text).withColumn("n_chars", size)
-        .filter(~cut | (F.trim("text") != "")).select(docs.columns)
-    )
+    cleaned = cleaned.withColumn("text", text).filter(~cut | (F.trim("text") != ""))
+    size = F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("rest")["n_chars"])
+    return _restored(cleaned, docs.columns, n_chars=size)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,8 +4,8 @@ Each layout writes a new published version of a table (nothing is written
 over files being read) and returns the rows read back, which always equal
 the input as a multiset.  What each layout buys:
 
-* sorted: files hold non-overlapping key ranges, with a per-file zone map,
-  so an equality or prefix lookup opens only the files whose range holds it;
+* sorted: files hold ranges of the key, so an equality or prefix filter skips
+  the row groups whose minimum and maximum exclude it;
 * partitioned: one directory per value, so a filter on the value prunes
   every other directory before any file is opened;
 * zone map: rows clustered by a range key, NULL keys in files of their own,
@@ -15,7 +15,8 @@ the input as a multiset.  What each layout buys:
 * partial: the rows of a rare value as a table of their own.
 
 File counts follow the data: the number of output files is the input size
-divided by the target file size.
+divided by the target file size.  A value that many rows share is written by
+several tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.publish import current_entry, publish_table
+from marquee.session import broadcast_if_small
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -47,80 +49,60 @@ def file_count(df: DataFrame, target_bytes: int) -> int:
     return max(1, math.ceil(input_bytes(df) / max(1, target_bytes)))
 
 
-def zone_map(table: DataFrame, key: str) -> DataFrame:
-    """Rows, minimum and maximum of ``key`` per data file."""
-    return table.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min(key).alias("min_value"), F.max(key).alias("max_value")
-    )
-
-
-def sorted_layout(df: DataFrame, key: str, root: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Range-partition and sort on ``key``; record each file's key range.
+def in_ranges(df: DataFrame, count: int, *keys: Column | str) -> DataFrame:
+    """``df`` in ``count`` sorted ranges of ``keys``.
 
-    Equal keys always land in the same range partition, so file ranges do
-    not overlap.  A Parquet bloom filter on the key lets readers skip row
-    groups that cannot hold an exact value.
+    Rows of one key are told apart by a hash, so a frequent key spreads over as many ranges
+    as its rows are worth and neighbouring ranges may share the key at their border.
     """
-    n = file_count(df, target_bytes)
-    ordered = df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key)
-    back = publish_table(
-        ordered,
-        root,
-        writer=lambda w: w.option(f"parquet.bloom.filter.enabled#{key}", "true"),
-    )
-    entry = current_entry(df.sparkSession, root)
-    zones = zone_map(back, key)
-    zones.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/zones-{entry['data']}")
-    return back
+    apart = F.xxhash64(*df.columns)
+    return df.repartitionByRange(count, *keys, apart).sortWithinPartitions(*keys)
 
 
-def _zones(spark: SparkSession, root: str) -> DataFrame:
-    entry = current_entry(spark, root)
-    return spark.read.parquet(f"{root.rstrip('/')}/zones-{entry['data']}")
+def by_key(df: DataFrame, key: Column, count: int, rows: int) -> DataFrame:
+    """``df`` with the rows of one key together, in about ``count`` tasks of ``rows`` rows.
 
+    A key with more rows than that is dealt to several tasks.  There are no more such keys
+    than tasks, so their list is small.
+    """
+    keyed = df.withColumn("_key", key)
+    frequent = keyed.groupBy("_key").agg(F.ceil(F.count(F.lit(1)) / rows).alias("_tasks")).filter("_tasks > 1")
+    frequent = broadcast_if_small(frequent.withColumnRenamed("_key", "_frequent"))
+    part = F.pmod(F.xxhash64(*df.columns), F.coalesce("_tasks", F.lit(1)))
+    dealt = keyed.join(frequent, F.col("_key").eqNullSafe(F.col("_frequent")), "left").withColumn("_part", part)
+    return dealt.repartition(count, "_key", "_part").select(df.columns)
 
-def files_for_range(spark: SparkSession, root: str, low, high) -> list[str]:
-    """Data files whose key range meets ``[low, high]`` (one row per file)."""
-    zones = _zones(spark, root)
-    hits = zones.filter((F.col("max_value") >= F.lit(low)) & (F.col("min_value") <= F.lit(high)))
-    return sorted(r.file_path for r in hits.select("file_path").collect())
 
+def rows_per_file(df: DataFrame, target_bytes: int) -> int:
+    return max(1, math.ceil(df.count() / file_count(df, target_bytes)))
 
-def sorted_lookup(spark: SparkSession, root: str, key: str, value) -> DataFrame:
-    """Rows with ``key == value``, reading only the files whose range holds it."""
-    files = files_for_range(spark, root, value, value)
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{current_entry(spark, root)['data']}").schema
-    if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*files).filter(F.col(key) == value)
 
+def sorted_layout(df: DataFrame, key: str, root: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Range-partition and sort on ``key``.
 
-def prefix_lookup(spark: SparkSession, root: str, key: str, prefix: str) -> DataFrame:
-    """Rows whose text key starts with ``prefix``, reading only candidate files."""
-    files = files_for_range(spark, root, prefix, prefix + "\U0010ffff")
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{current_entry(spark, root)['data']}").schema
-    if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*files).filter(F.col(key).startswith(prefix))
+    A plain filter on the key then skips the row groups whose minimum and maximum exclude it;
+    a Parquet bloom filter lets it skip those that only lack an exact value.
+    """
+    ordered = in_ranges(df, file_count(df, target_bytes), key)
+    return publish_table(ordered, root, writer=lambda w: w.option(f"parquet.bloom.filter.enabled#{key}", "true"))
 
 
-def partitioned_layout(df: DataFrame, column: str, root: str) -> DataFrame:
-    """One directory per distinct value of ``column`` (NULL has its own).
+def partitioned_layout(df: DataFrame, column: str, root: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """One directory per distinct text of ``column`` (NULL has its own), in files near ``target_bytes``.
 
-    Directory names cannot tell the empty string from NULL, so a column
-    holding empty strings is refused rather than silently changed.
+    Directory names cannot tell the empty string from NULL.  So the empty string, and any text
+    that starts like its stand-in, is stored with ``=`` in front, which reading takes away; a
+    filter on the column still opens the matching directory only.
     """
-    if df.filter(F.col(column) == "").limit(1).count():
-        raise ValueError(f"{column} holds empty strings, which a directory name cannot keep apart from NULL")
-    columns = df.columns
-    publish_table(df.repartition(F.col(column)), root, writer=lambda w: w.partitionBy(column))
-    return read_partitioned(df.sparkSession, root, df.schema).select(*columns)
-
-
-def read_partitioned(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Read a partitioned layout with the declared schema (no type guessing)."""
-    entry = current_entry(spark, root)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{entry['data']}")
+    spark, value = df.sparkSession, F.col(column)
+    count, rows = file_count(df, target_bytes), rows_per_file(df, target_bytes)
+    stored = F.when((value == "") | value.startswith("="), F.concat(F.lit("="), value)).otherwise(value)
+    publish_table(
+        by_key(df, value, count, rows).withColumn(column, stored), root, writer=lambda w: w.partitionBy(column)
+    )
+    schema = df.schema
+    back = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{current_entry(spark, root)['data']}")
+    return back.withColumn(column, F.regexp_replace(value, "^=", "")).select(df.columns)
 
 
 def zone_map_layout(df: DataFrame, key: str, root: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -128,13 +110,12 @@ def zone_map_layout(df: DataFrame, key: str, root: str, target_bytes: int = TARG
 
     Rows are range-partitioned on (key is NULL, key) and written split by a
     ``key_known`` directory, so a file never mixes NULL and non-NULL keys
-    and non-NULL ranges of different files do not overlap.  Returns one row
-    per file: name, rows, minimum and maximum key.
+    and the ranges of different files meet at their borders at most.  Returns
+    one row per file: name, rows, minimum and maximum key.
     """
-    n = file_count(df, target_bytes)
     flag = "key_known"
     staged = df.withColumn(flag, F.col(key).isNotNull())
-    ordered = staged.repartitionByRange(n, F.col(flag).desc(), F.col(key)).sortWithinPartitions(key)
+    ordered = in_ranges(staged, file_count(df, target_bytes), F.col(flag).desc(), key)
     publish_table(ordered, root, writer=lambda w: w.partitionBy(flag))
     return zone_report(df.sparkSession, root, key, df.schema)
 
@@ -154,12 +135,16 @@ def bucketed_layout(df: DataFrame, key: str, buckets: int, location: str, table_
     """Write ``df`` bucketed and sorted on ``key`` as a catalog table at ``location``.
 
     Joins on ``key`` against another side hash-partitioned into the same
-    number of buckets need no exchange on this side.
+    number of buckets need no exchange on this side.  Each bucket is written by
+    one task, so there is one file per bucket, but for the rows of a frequent key:
+    several tasks write them, to further files of its bucket.
     """
     spark = df.sparkSession
     name = table_name or f"bucketed_{key}_{uuid.uuid4().hex[:8]}"
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    rows = max(1, math.ceil(2 * df.count() / buckets), rows_per_file(df, TARGET_FILE_BYTES))
     (
-        df.write.mode("errorifexists")
+        by_key(df, bucket, buckets, rows).write.mode("errorifexists")
         .format("parquet")
         .bucketBy(buckets, key)
         .sortBy(key)
@@ -180,6 +165,5 @@ def compact(df: DataFrame, root: str, target_bytes: int = TARGET_FILE_BYTES) ->
     The row count written is checked against the input before readers are
     switched, so a compaction never changes the rows.
     """
-    n = file_count(df, target_bytes)
-    expected = df.count()
-    return publish_table(df.repartition(n), root, expected_rows=expected)
+    # A scan already packs small files into splits, so tasks write what they read and nothing is shuffled.
+    return publish_table(df.coalesce(file_count(df, target_bytes)), root, expected_rows=df.count())

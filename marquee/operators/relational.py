@@ -48,9 +48,14 @@ def number_within_groups(
 def join_array_member(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, value: str, array: str
 ) -> DataFrame:
-    """``l.k = r.k AND l.x = ANY(r.xs)``: the equi-key drives the join, the array test filters."""
-    cond = (left[left_key] == right[right_key]) & F.array_contains(right[array], left[value])
-    return left.join(right, cond, "inner")
+    """``l.k = r.k AND l.x = ANY(r.xs)``, joined on both key and element.
+
+    The array is opened into its distinct elements first, so rows of a frequent key only meet
+    the arrays that hold their value.
+    """
+    opened = right.withColumn("__member", F.explode(F.array_distinct(array)))
+    cond = (left[left_key] == opened[right_key]) & (left[value] == opened["__member"])
+    return left.join(opened, cond, "inner").drop("__member")
 
 
 def one_value(df: DataFrame, expr: Column, name: str = "value") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import CATALOGUE, CATALOGUE_NAMES, SPECS, Catalogue
@@ -23,14 +25,15 @@ def load_genre_dump(spark: SparkSession, dump_path: str) -> DataFrame:
 
 
 def export_dataset(
-    spark: SparkSession, folder: str, fmt: str = "columnar", content: str = "both", target: str | None = None
+    spark: SparkSession, folder: str, fmt: str = "columnar", content: str = "both", target: str | None = None,
+    names: Sequence[str] = CATALOGUE_NAMES,
 ) -> DataFrame:
-    """Export the ten catalogue tables with their schema and a manifest."""
-    tables = Catalogue(spark, folder).tables(CATALOGUE_NAMES)
+    """Export the named catalogue tables, all ten by default, with their schema and a manifest."""
+    tables = Catalogue(spark, folder).tables(names)
     return export_tables(tables, target or scratch_dir(spark, "export"), fmt, content)
 
 
-def restore_dataset(spark: SparkSession, folder: str, export_folder: str) -> DataFrame:
-    """Restore an export and compare every table with the catalogue it came from."""
+def restore_dataset(spark: SparkSession, folder: str, export_folder: str, root: str | None = None) -> DataFrame:
+    """Restore an export into tables under ``root`` and compare each with the catalogue it came from."""
     sources = Catalogue(spark, folder).tables(CATALOGUE_NAMES)
-    return restore_and_compare(spark, export_folder, sources)
+    return restore_and_compare(spark, export_folder, sources, root or scratch_dir(spark, "restored"))

@@ -23,7 +23,7 @@ from marquee.operators.profile import (
     size_pretty,
 )
 from marquee.operators.ranking import row_positions, value_ranks
-from marquee.session import scratch_dir
+from marquee.session import broadcast_if_small, store_dir
 
 #: Index definitions audited by default: (table, index, definition, size in bytes).
 DEFAULT_INDEXES = (
@@ -56,7 +56,8 @@ def analyze_tables(
 
     The statistics table at ``stats_dir`` keeps one row per analysed column;
     a new analysis replaces the rows of the columns it covers and keeps the
-    others; the result holds the chosen tables only.  The merged table is written to a fresh version folder and the
+    others; the result holds the chosen tables only.  Without ``stats_dir`` it is
+    the folder kept for ``folder``, which later sessions find.  The merged table is written to a fresh version folder and the
     ``_CURRENT`` pointer is switched afterwards, so readers never see a
     half-written table.
     """
@@ -68,7 +69,7 @@ def analyze_tables(
         "null_frac",
         F.coalesce(F.col("n_distinct"), F.lit(0.0)).cast("double").alias("n_distinct_est"),
     )
-    stats_dir = stats_dir or scratch_dir(spark, "statistics")
+    stats_dir = stats_dir or store_dir(spark, "statistics", folder)
     from marquee.operators.publish import publish_table, read_current
 
     previous = read_current(spark, stats_dir)
@@ -201,9 +202,9 @@ def order_correlation(
 ) -> DataFrame:
     """Correlation between storage order and value order, per column.
 
-    Storage position comes from each row's file and row index in that file,
-    numbered with range-bucketed positions: among all rows (``all``, the
-    default) or among the rows where the column is not NULL (``present``).
+    Storage position comes from each row's index in its file and the rows of the
+    files before it, so no row moves for it (``all``, the default), or is counted
+    among the rows where the column is not NULL (``present``).
     Value ranks are mean ranks of tied values, computed on distinct values
     with their counts.
     """
@@ -215,7 +216,10 @@ def order_correlation(
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.row_index").alias("__row"),
     )
-    placed = row_positions(stored, [F.col("__file"), F.col("__row")], "__pos")
+    earlier = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    files = stored.groupBy("__file").agg(F.count(F.lit(1)).alias("n"))
+    offsets = broadcast_if_small(files.select("__file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before")))
+    placed = stored.join(offsets, "__file").withColumn("__pos", F.col("__before") + F.col("__row") + 1)
     parts = []
     for f in df.schema.fields:
         c = F.col(f.name)

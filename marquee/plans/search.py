@@ -18,7 +18,7 @@ from marquee.operators.search import (
     trigram_postings,
     vectors,
 )
-from marquee.session import derived_dir
+from marquee.session import store_dir
 
 DEFAULT_QUERY = "the last star wars"
 DEFAULT_NEEDLE = "garash"
@@ -56,13 +56,13 @@ def build_title_index(spark: SparkSession, folder: str, index_root: str) -> Data
     def build() -> DataFrame:
         post = postings(_titles(spark, folder), ["id", "title"], "title").select("lexeme", "id", "title", "positions")
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return post.repartitionByRange(n, "lexeme").sortWithinPartitions("lexeme", "id")
+        return post.repartitionByRange(n, "lexeme", "id").sortWithinPartitions("lexeme", "id")
 
     return reuse_or_build(spark, index_root, media, build)
 
 
 def _index_home(spark: SparkSession, purpose: str, source: DataFrame) -> str:
-    return derived_dir(spark, purpose, json.dumps(source_fingerprint(source)))
+    return store_dir(spark, purpose, json.dumps(source_fingerprint(source)))
 
 
 def title_search_index(spark: SparkSession, folder: str, index_root: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def trigram_name_search(
         spark,
         root,
         Catalogue(spark, folder).person,
-        lambda: trigram_postings(people, ["id", "name"], "name").repartitionByRange(n, "trigram").sortWithinPartitions("trigram"),
+        lambda: trigram_postings(people, ["id", "name"], "name").repartitionByRange(n, "trigram", "id").sortWithinPartitions("trigram", "id"),
     )
     return substring_search(people, post, ["id", "name"], "name", needle)
 

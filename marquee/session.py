@@ -48,28 +48,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def derived_dir(spark: SparkSession, purpose: str, key: str) -> str:
-    """A stable folder under the shared scratch root for a table derived from ``key``.
-
-    The same source (``key`` is its fingerprint) always maps to the same
-    folder, so a derived table such as a postings index is found again and
-    reused instead of rebuilt.
-    """
-    root = spark.conf.get(_SCRATCH_KEY, None)
-    if not root:
-        root = os.path.join(_strip_scheme(checkpoint_dir(spark)), "marquee-work")
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
-    return os.path.join(root, f"{purpose}-{digest}")
-
-
-def store_dir(spark: SparkSession, purpose: str, folder: str) -> str:
-    """The folder where lasting results about the tables of ``folder`` are kept.
+def store_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder where lasting results about ``source``, a folder or the fingerprint of a table, are kept.
 
     It lies in the folder that ``spark.checkpoint.dir`` names, not in the session's own
     part of it, so a later session finds what an earlier one stored.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(checkpoint_dir(spark))
-    digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return os.path.join(_strip_scheme(root), "marquee-store", f"{purpose}-{digest}")
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.publish import read_text_file, write_text_file
+from marquee.catalog import read_table
+from marquee.operators.publish import publish_together, read_text_file, write_text_file
 from marquee.sources.dump import _decode, checked_fields, strict_cast
 
 FORMATS = ("copy_text", "columnar")
@@ -100,14 +101,19 @@ def restore_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality of two tables with the same columns."""
-    b = b.select(*a.columns)
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Multiset equality of two tables with the same columns, in one shuffle."""
+    both = a.withColumn("_n", F.lit(1)).unionByName(b.select(*a.columns).withColumn("_n", F.lit(-1)))
+    return both.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).filter("_n <> 0").isEmpty()
 
 
-def restore_and_compare(spark: SparkSession, folder: str, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Restore every table of the manifest and check it equals its source."""
+def restore_and_compare(
+    spark: SparkSession, folder: str, sources: Mapping[str, DataFrame], root: str
+) -> DataFrame:
+    """Restore every table of the manifest under ``root``, all at once, and check it equals its source."""
+    restored = restore_tables(spark, folder)
+    publish_together(spark, root, restored)
     report = []
-    for name, restored in restore_tables(spark, folder).items():
-        report.append((name, restored.count(), same_rows(sources[name], restored)))
+    for name in restored:
+        table = read_table(spark, root, name)
+        report.append((name, table.count(), same_rows(sources[name], table)))
     return spark.createDataFrame(report, "table_name string, rows bigint, identical boolean")

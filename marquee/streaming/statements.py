@@ -7,7 +7,7 @@ ids, without a watermark, so files may arrive in any order and no row is
 dropped for being late.  That state grows with the log: on a cluster let it
 live on disk (``spark.sql.streaming.stateStore.providerClass`` set to Spark's
 RocksDB provider).  Aggregates per (user, statement) live in the
-stream's state; every micro-batch publishes the complete current table.
+stream's state; every micro-batch adds the statements it changed to the table.
 Progress and state are in the checkpoint folder, so a restart resumes from
 the last committed batch and counts nothing twice.
 """
@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import STATEMENT_LOG
-from marquee.operators.publish import publish_table, read_current
+from marquee.operators.publish import current_entry, entry_paths, publish_table, read_current
 
 #: Files count however much older they are than the newest one.
 ANY_AGE = "36500d"
+#: Batches that lie side by side before they are merged.
+MOST_BATCHES = 64
 SINCE = dt.datetime(2026, 10, 1, 0, 0, 0)
 
 
@@ -40,6 +42,31 @@ def statement_stats_stream(stream: DataFrame, since: dt.datetime = SINCE) -> Dat
     )
 
 
+def newest(rows: DataFrame) -> DataFrame:
+    """Of each user's statement the figures of its last batch."""
+    figures = F.max_by(F.struct("calls", "total_time_ms", "mean_time_ms"), "batch")
+    last = rows.groupBy("userid", "query").agg(figures.alias("f"), F.max("batch").alias("batch"))
+    return last.select("userid", "query", "f.*", "batch")
+
+
+def add_changed(changed: DataFrame, table_root: str) -> None:
+    """Add the statements that a batch changed; what they replace is left out when reading.
+
+    A batch so writes its own rows only.  Once there are ``MOST_BATCHES`` of them, the table
+    is written anew without the replaced rows.  A batch that is processed again changes nothing.
+    """
+    spark = changed.sparkSession
+    entry = current_entry(spark, table_root)
+    if entry is None:
+        publish_table(changed, table_root)
+        return
+    places = entry_paths(table_root, entry)
+    if len(places) < MOST_BATCHES:
+        publish_table(changed, table_root, keep_parts=places, kept_rows=entry["rows"])
+    else:
+        publish_table(newest(read_current(spark, table_root).unionByName(changed)), table_root)
+
+
 def run_statement_stats(
     spark: SparkSession,
     source: str,
@@ -57,18 +84,15 @@ def run_statement_stats(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        stats = batch.select(
-            "userid",
-            "query",
-            "calls",
-            "total_time_ms",
-            F.try_divide(F.col("total_time_ms"), F.col("__timed")).alias("mean_time_ms"),
+        mean = F.try_divide(F.col("total_time_ms"), F.col("__timed"))
+        add_changed(
+            batch.select("userid", "query", "calls", "total_time_ms", mean.alias("mean_time_ms"), F.lit(batch_id).alias("batch")),
+            table_root,
         )
-        publish_table(stats, table_root, extra={"batch": batch_id})
 
     query = (
         statement_stats_stream(stream, since)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -84,4 +108,4 @@ def current_stats(spark: SparkSession, table_root: str) -> DataFrame:
         return spark.createDataFrame(
             [], "userid bigint, query string, calls bigint, total_time_ms double, mean_time_ms double"
         )
-    return table
+    return newest(table).drop("batch")

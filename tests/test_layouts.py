@@ -3,44 +3,64 @@ import os
 
 from pyspark.sql import functions as F
 
-from marquee.operators.layout import prefix_lookup, sorted_lookup
+from marquee.operators.layout import partitioned_layout, zone_map_layout
 from marquee.operators.publish import current_entry
 from marquee.plans import layouts as ly
 from marquee.plans import lookups as lk
 from tests.oracle import assert_matches, duck
 
 
+def key_ranges(table, key):
+    per_file = table.groupBy(F.col("_metadata.file_path")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    return sorted((r.low, r.high) for r in per_file.filter("low is not null").collect())
+
+
+def assert_ranges_meet_at_most(ranges):
+    assert len(ranges) > 3
+    for (_, high), (low, _) in zip(ranges, ranges[1:]):
+        assert high <= low
+
+
 def test_layout_sorted_same_rows_and_pruning(spark, medium, workdir):
-    root = f"{workdir}/sorted"
-    back = ly.layout_sorted(spark, medium, root=root, target_bytes=20_000)
+    back = ly.layout_sorted(spark, medium, root=f"{workdir}/sorted", target_bytes=20_000)
     assert_matches(back, "select * from person", medium)
-    zones = spark.read.parquet(*[os.path.join(root, d) for d in os.listdir(root) if d.startswith("zones-")]).collect()
-    assert len(zones) > 3
-    ranges = sorted((z.min_value, z.max_value) for z in zones)
-    for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
-        assert hi1 < lo2
-    hit = sorted_lookup(spark, root, "id", 7)
-    assert len(hit.inputFiles()) == 1
+    ranges = key_ranges(back, "id")
+    assert_ranges_meet_at_most(ranges)
+    assert sum(low <= 7 <= high for low, high in ranges) == 1
+    hit = back.filter("id = 7")
+    assert "EqualTo(id,7)" in hit._jdf.queryExecution().executedPlan().toString()
     assert_matches(hit, "select * from person where id = 7", medium)
 
 
 def test_layout_sorted_by_name_prefix(spark, medium, workdir):
-    root = f"{workdir}/byname"
-    ly.layout_sorted(spark, medium, key="name", root=root, target_bytes=20_000)
-    hit = prefix_lookup(spark, root, "name", "Sa")
-    assert len(hit.inputFiles()) < 4
-    assert_matches(hit, "select * from person where starts_with(name, 'Sa')", medium)
+    back = ly.layout_sorted(spark, medium, key="name", root=f"{workdir}/byname", target_bytes=20_000)
+    assert sum(low <= "Sb" and high >= "Sa" for low, high in key_ranges(back, "name")) < 4
+    assert_matches(back.filter(F.col("name").startswith("Sa")), "select * from person where starts_with(name, 'Sa')", medium)
 
 
 def test_layout_expression(spark, medium, workdir):
-    root = f"{workdir}/lower"
-    back = ly.layout_expression(spark, medium, root=root, target_bytes=20_000)
+    back = ly.layout_expression(spark, medium, root=f"{workdir}/lower", target_bytes=20_000)
     assert_matches(back, "select *, lower(name) from person", medium)
-    got = sorted_lookup(spark, root, "name_lower", "veminel wynissto").drop("name_lower")
+    assert_ranges_meet_at_most(key_ranges(back, "name_lower"))
+    got = back.filter("name_lower = 'veminel wynissto'").drop("name_lower")
     want = lk.person_lookup_casefold(spark, medium, ["veminel wynissto"])
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_a_value_on_half_the_rows_is_written_by_several_tasks(spark, workdir):
+    odd = ["", "=", "==x", None, "a b", "%"]
+    rows = [(i, "movie" if i % 2 else odd[i // 2 % 6], 1999 if i % 2 else i // 200) for i in range(20_000)]
+    spark.createDataFrame(rows, "id long, kind string, year int").write.parquet(f"{workdir}/in")
+    table = spark.read.parquet(f"{workdir}/in")
+    parts = partitioned_layout(table, "kind", f"{workdir}/kinds", target_bytes=20_000)
+    assert sorted(parts.collect(), key=lambda r: r.id) == sorted(table.collect(), key=lambda r: r.id)
+    movies = parts.filter("kind = 'movie'")
+    assert movies.select("_metadata.file_path").distinct().count() > 2
+    assert parts.filter("kind = ''").select("id").count() == sum(kind == "" for _, kind, _ in rows)
+    zones = zone_map_layout(table, "year", f"{workdir}/years", target_bytes=20_000).collect()
+    assert sum(z.min_year == z.max_year == 1999 for z in zones) > 1 and sum(z.n_rows for z in zones) == len(rows)
+
+
 def test_layout_partitioned(spark, medium, workdir):
     root = f"{workdir}/bytype"
     back = ly.layout_partitioned(spark, medium, root=root)
@@ -76,6 +96,8 @@ def test_layout_bucketed(spark, medium, workdir):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     bucket_side = [line for line in plan.splitlines() if "FileScan parquet" in line and "actor_id" in line]
     assert bucket_side and "Exchange hashpartitioning(actor_id" not in plan
+    files = back.select("_metadata.file_path").distinct().count()
+    assert files <= 8 + 16  # one per bucket, and some for the most frequent actor
     assert joined.count() == duck(medium).execute("select count(*) from play p join person pe on pe.id = p.actor_id").fetchall()[0][0]
 
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from marquee.operators.ranking import row_positions
 
-MAX_BIGINT = 9223372036854775807
+MIN_BIGINT, MAX_BIGINT = -(2**63), 2**63 - 1
 
 
 class SequenceOverflow(RuntimeError):
-    """The batch would pass the sequence maximum; nothing was written."""
+    """The batch would pass a bound of the sequence; nothing was written."""
 
 
 class IdentityViolation(RuntimeError):
@@ -44,12 +44,18 @@ def assign_stepped(
     step: int = 1,
     maximum: int = MAX_BIGINT,
     name: str = "id",
+    minimum: int = MIN_BIGINT,
 ) -> DataFrame:
-    """Number ``batch`` as ``start + step * (pos - 1)``; fail before writing past ``maximum``."""
+    """Number ``batch`` as ``start + step * (pos - 1)``; fail before writing past ``minimum`` or ``maximum``.
+
+    A negative step makes the numbers fall.
+    """
+    if step == 0:
+        raise ValueError("a sequence needs a step other than 0")
     placed = row_positions(batch, order, "__n")
     n = placed.count()
-    if n and start + step * (n - 1) > maximum:
-        raise SequenceOverflow(f"{n} rows from {start} by {step} pass the maximum {maximum}")
+    if n and not all(minimum <= end <= maximum for end in (start, start + step * (n - 1))):
+        raise SequenceOverflow(f"{n} rows from {start} by {step} leave the range {minimum} to {maximum}")
     return placed.withColumn(name, (F.lit(start) + F.lit(step) * (F.col("__n") - 1)).cast("bigint")).drop("__n")
 
 

@@ -1,15 +1,17 @@
-"""Whole catalogues made from others: cleaned, reduced to movies, or cut to one year."""
+"""Whole catalogues made from others: cleaned, reduced to movies, cut to one year, or renumbered."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.catalog import CATALOGUE, CATALOGUE_NAMES, Catalogue
+from marquee.catalog import CATALOGUE, CATALOGUE_NAMES, Catalogue, table_files
 from marquee.operators.cleaning import publish_clean
 from marquee.operators.constraints import union_all
+from marquee.operators.keys import MIN_BIGINT, assign_stepped
 from marquee.operators.publish import publish_together
-from marquee.session import freeze, scratch_dir
+from marquee.operators.warehouse import Warehouse
+from marquee.session import broadcast_if_small, freeze, scratch_dir
 
 #: Limits of the movie catalogue.
 MOVIE_TITLE_LENGTH, ROLE_LENGTH, LONGEST_DURATION, FIRST_YEAR = 300, 100, 32767, 1850
@@ -91,3 +93,54 @@ def cut_sub_catalogue(spark: SparkSession, folder: str, year: int = 1984, root:
         .crossJoin(after.table(name).agg(F.count(F.lit(1)).alias("rows_taken")))  # one row each
         for name in CATALOGUE_NAMES
     ])
+
+
+#: Every column that holds title ids: the titles' own, and those that refer to them.
+TITLE_COLUMNS = [("media", "id")] + [
+    (spec.name, fk.columns[0]) for spec in CATALOGUE for fk in spec.foreign_keys if fk.parent == "media"
+]
+
+
+def renumber_titles(
+    spark: SparkSession, folder: str, start: int = -1, step: int = -1, minimum: int = MIN_BIGINT, maximum: int = -1,
+    root: str | None = None,
+) -> DataFrame:
+    """Give every title a new id from a rising or falling sequence, in all tables that refer to titles.
+
+    Ids without a title take part as well, so every join finds the rows it found before.  One row
+    per old id, in whose order the new ones are given, with the rows that had it.  If the sequence
+    would leave its range, nothing changes.  ``root`` then holds the catalogue and the last id given.
+    """
+    c = Catalogue(spark, folder)
+    uses = union_all([
+        c.table(table).groupBy(F.col(column).alias("old_id")).agg(F.count(F.lit(1)).alias("n"))
+        .select("old_id", F.lit(table == "media").alias("own"), "n")
+        for table, column in TITLE_COLUMNS
+    ])
+    ids = uses.filter("old_id is not null").groupBy("old_id").agg(
+        *(F.coalesce(F.sum(F.when(own, F.col("n"))), F.lit(0)).alias(name)
+          for own, name in ((F.col("own"), "title_rows"), (~F.col("own"), "reference_rows")))
+    )
+    numbered = freeze(assign_stepped(ids, ["old_id"], start, step, maximum, "new_id", minimum))
+    given = broadcast_if_small(numbered.select("old_id", "new_id"))
+    frames: dict[str, DataFrame] = {}
+    for table, column in TITLE_COLUMNS:
+        rows = frames.get(table, c.table(table))
+        renamed = rows.join(given, rows[column] == given["old_id"], "left").withColumn(column, F.col("new_id"))
+        frames[table] = renamed.select(rows.columns)
+    root = root or scratch_dir(spark, "renumbered-catalogue")
+    others = {name: table_files(spark, folder, name) for name in CATALOGUE_NAMES if name not in frames}
+    publish_together(spark, root, frames, others)
+    if (count := numbered.count()) > 0:
+        Warehouse(spark, root, root).set_last_id("media", start + step * (count - 1))
+    return numbered.select("old_id", "new_id", "title_rows", "reference_rows")
+
+
+RENUMBER_TITLES_SQL = """
+with u as (select id, 1 as t, 0 as r from media union all select media_id, 0, 1 from have_genre
+           union all select media_id, 0, 1 from known_for union all select media_id, 0, 1 from directed
+           union all select media_id, 0, 1 from play union all select media_id, 0, 1 from aka
+           union all select series_id, 0, 1 from have_episode union all select episode_id, 0, 1 from have_episode)
+select id as old_id, -row_number() over (order by id) as new_id, sum(t)::bigint as title_rows, sum(r)::bigint as reference_rows
+from u where id is not null group by id
+"""

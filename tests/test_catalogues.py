@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import CATALOGUE, CATALOGUE_NAMES, SPECS, Catalogue, read_table
 from marquee.operators.cleaning import REASONS, rows_set_aside
+from marquee.operators.keys import SequenceOverflow
+from marquee.operators.warehouse import Warehouse
 from marquee.plans import catalogues, integrity
-from tests.oracle import duck
+from tests.oracle import assert_matches, duck
 
 
 @pytest.fixture(scope="module")
@@ -142,3 +144,21 @@ def test_episodes_in_a_circle_end(spark):
     links = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 3), (8, 9)], "series_id long, episode_id long")
     start = spark.createDataFrame([(1,), (1,)], "id long")
     assert sorted(r.id for r in catalogues._with_episodes(start, links).collect()) == [1, 2, 3]
+
+
+def test_renumbered_titles_keep_their_joins(spark, small, workdir):
+    root = f"{workdir}/renumbered"
+    assert_matches(catalogues.renumber_titles(spark, small, root=root), catalogues.RENUMBER_TITLES_SQL, small)
+    new = {r.old_id: r.new_id for r in catalogues.renumber_titles(spark, small, 5, 3, maximum=10**9).collect()}
+    assert [new[old] for old in sorted(new)] == list(range(5, 5 + 3 * len(new), 3))
+    before, after = Catalogue(spark, small), Catalogue(spark, root)
+    for table, column in catalogues.TITLE_COLUMNS[1:]:
+        joined = [c.table(table).join(c.media, F.col(column) == c.media["id"]).count() for c in (before, after)]
+        assert joined[0] == joined[1]
+    order = {old: -i for i, old in enumerate(sorted(new), 1)}
+    links = as_counter(after.have_episode.collect())
+    assert links == Counter((order[a], order[b], *rest) for a, b, *rest in before.have_episode.collect())
+    assert Warehouse(spark, root, root).last_id("media") == -len(new)
+    with pytest.raises(SequenceOverflow):
+        catalogues.renumber_titles(spark, small, minimum=-5, root=root)
+    assert as_counter(Catalogue(spark, root).have_episode.collect()) == links

@@ -74,3 +74,38 @@ def test_counters_are_found_again(spark, small):
     changes.realign_sequence(spark, small)
     last = duck(small).execute("select max(id) from aka").fetchone()[0]
     assert Warehouse(spark, store_dir(spark, "warehouse", small), small).last_id("aka") == last
+
+
+def test_a_restored_export_stays(spark, small, workdir):
+    from marquee.plans import io
+
+    io.export_dataset(spark, small, "copy_text", "both", f"{workdir}/export", names=["play", "profession"])
+    report = io.restore_dataset(spark, small, f"{workdir}/export", f"{workdir}/restored").collect()
+    assert [(r.table_name, r.identical) for r in report] == [("play", True), ("profession", True)]
+    assert_matches(read_table(spark, f"{workdir}/restored", "play"), "select * from play", small)
+
+
+def test_changed_statistics_replace_earlier_ones(spark, workdir, monkeypatch):
+    from marquee.streaming import statements
+
+    monkeypatch.setattr(statements, "MOST_BATCHES", 3)
+    root, latest = f"{workdir}/stats", {}
+    for batch in (0, 1, 2, 2, 3, 4, 5):
+        rows = [(user, "q", batch + user, 1.0 * batch, None, batch) for user in range(batch % 3, 4)]
+        latest |= {row[0]: row[:5] for row in rows}
+        columns = "userid long, query string, calls long, total_time_ms double, mean_time_ms double, batch long"
+        statements.add_changed(spark.createDataFrame(rows, columns), root)
+        assert {r.userid: tuple(r) for r in statements.current_stats(spark, root).collect()} == latest
+
+
+def test_statistics_of_a_later_call_replace_the_earlier(spark, small):
+    from marquee.operators.publish import read_current
+    from marquee.plans import profiling
+    from marquee.session import store_dir
+
+    for _ in range(2):
+        profiling.analyze_tables(spark, small, "person")
+    profiling.analyze_tables(spark, small, "profession")
+    stored = read_current(spark, store_dir(spark, "statistics", small))
+    columns = stored.groupBy("table_name", "column_name").count().collect()
+    assert {r["count"] for r in columns} == {1} and {r.table_name for r in columns} >= {"person", "profession"}

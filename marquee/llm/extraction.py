@@ -27,6 +27,7 @@ from marquee.llm.shipping import ship_package
 STATES = ("main", "other", "frame")
 # Elements without text of the page, elements that never have an end tag, and elements inside a line.
 _SILENT = frozenset("script style head title noscript template svg math iframe object textarea select option button".split())
+_IN_HEAD = frozenset("base link meta title style script noscript template".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
@@ -46,19 +47,22 @@ class Page(HTMLParser):
         self.lengths, self.linked = [0], [0]
         self.blocks: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]  # open elements and the node each belongs to
+        self.held = Counter()  # how many of each are open
         self.silent = self.links = 0
         self.new_block = True
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        # The end tag of a head may be left out: what can't stand in it ends it.
+        if self.held["head"] and (tag == "body" or self.open[-1][0] == "head" and tag not in _IN_HEAD):
+            self._end("head", ())
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self.new_block = True
             return
         if tag not in _INLINE:
-            if any(name == "p" for name, _ in self.open):
-                self._end("p", ())
+            self._end("p", ())
             if tag in _ENDS:
                 for name in _ENDS[tag]:
                     self._end(name, ("ul", "ol", "dl", "table"))
@@ -76,6 +80,7 @@ class Page(HTMLParser):
         if tag not in _INLINE:
             self.new_block = True
         self.open.append((tag, node))
+        self.held[tag] += 1
         self.silent += tag in _SILENT
         self.links += tag == "a"
 
@@ -89,10 +94,13 @@ class Page(HTMLParser):
 
     def _end(self, tag: str, walls: tuple) -> None:
         """Close the innermost open ``tag`` and what is open inside it, unless a wall comes first."""
+        if not self.held[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             name = self.open[i][0]
             if name == tag:
                 for name, _ in self.open[i:]:
+                    self.held[name] -= 1
                     self.silent -= name in _SILENT
                     self.links -= name == "a"
                     self.new_block |= name not in _INLINE
@@ -102,6 +110,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._end("head", ())
         if self.silent:
             return
         node = self.open[-1][1]

@@ -7,8 +7,9 @@ of a token is its negative log-probability; a document's score is the mean of
 target loss less background loss, so a lower score is closer to the target.
 
 Every bigram has its own exact count.  As their number grows with the corpus, no
-executor holds them all: texts are dealt into blocks, each block's distinct
-bigrams get their counts from the whole corpus, and come back to the block.
+executor holds them all: texts are dealt into blocks, and each block's distinct
+bigrams get their counts from the whole corpus.  Those that other blocks have too
+come back to the block; of the rest it knows all occurrences itself.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer
 
 from marquee.llm.packing import TokenIds
 from marquee.llm.shipping import ship_package
-from marquee.session import freeze
+from marquee.session import broadcast_if_small, freeze
 
 UNIGRAMS = 1 << 16
 START = UNIGRAMS  # stands before the first token of a text
@@ -70,20 +71,29 @@ def in_blocks(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(dealt, StructType([*texts.schema.fields, StructField("block", LongType())]))
 
 
+def tally(texts: list[np.ndarray], chosen: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct bigrams of some texts, the place of every token's bigram among them, and their counts.
+
+    The counts have two rows: those in all texts and those in chosen ones.
+    """
+    found, at = np.unique(np.concatenate([bigrams(ids) for ids in texts]), return_inverse=True)
+    wanted = np.repeat(chosen, [len(ids) for ids in texts])
+    return found, at, np.stack([np.bincount(part, minlength=len(found)) for part in (at, at[wanted])])
+
+
 def block_bigrams(blocks: DataFrame) -> DataFrame:
     """(block, bigram, background, target): how often every block has its bigrams, in all and in chosen texts."""
 
     def counts(block: int, texts: list[np.ndarray], chosen: list[bool]) -> pa.RecordBatch:
-        found, at = np.unique(np.concatenate(texts), return_inverse=True)
-        wanted = np.repeat(chosen, [len(text) for text in texts])
-        columns = [np.full(len(found), block), found, np.bincount(at, minlength=len(found)), np.bincount(at[wanted], minlength=len(found))]
+        from marquee.llm import lmscore
+
+        found, _, counts = lmscore.tally(texts, chosen)
         return pa.RecordBatch.from_arrays(
-            [pa.array(column, pa.int64()) for column in columns], ["block", "bigram", "background", "target"]
+            [pa.array(column, pa.int64()) for column in (np.full(len(found), block), found, *counts)],
+            ["block", "bigram", "background", "target"],
         )
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from marquee.llm import lmscore
-
         current, texts, chosen = None, [], []
         for batch in batches:
             for block, is_target, ids in zip(*(batch.column(c).to_pylist() for c in ("block", "is_target", "ids")), strict=True):
@@ -91,7 +101,7 @@ def block_bigrams(blocks: DataFrame) -> DataFrame:
                     yield counts(current, texts, chosen)
                     texts, chosen = [], []
                 current = block
-                texts.append(lmscore.bigrams(np.frombuffer(ids, "<u2").astype("int64")))
+                texts.append(np.frombuffer(ids, "<u2").astype("int64"))
                 chosen.append(is_target)
         if texts:
             yield counts(current, texts, chosen)
@@ -150,6 +160,7 @@ def cross_entropy_difference(
             yield pd.Series([np.frombuffer(tokenizer.of_text(value), "<u4").astype("<u2").tobytes() for value in values])
 
     texts = docs.select(docs[doc_id].alias("doc_id"), F.coalesce(encoded(docs[text]), F.lit(b"")).alias("ids"))
+    wanted = broadcast_if_small(wanted)  # the ids of tokens stay where they are
     texts = texts.join(wanted, texts["doc_id"] == wanted["_id"], "left").select(
         "doc_id", F.coalesce("_chosen", F.lit(False)).alias("is_target"), "ids"
     )
@@ -157,22 +168,24 @@ def cross_entropy_difference(
     pairs = block_bigrams(blocks)
     counted = spark.sparkContext.broadcast(count_tokens(pairs))
     everywhere = Window.partitionBy("bigram")  # a block has a bigram once, so common ones stay small
-    known = pairs.select("block", "bigram", *(F.sum(c).over(everywhere).alias(c) for c in ("background", "target")))
+    totals = [F.sum(c).over(everywhere).alias(c) for c in ("background", "target")]
+    shared = pairs.select("block", "bigram", *totals, F.count(F.lit(1)).over(everywhere).alias("blocks")).filter("blocks > 1")
 
-    def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
+    def scored(texts: pa.Table, shared: pa.Table) -> pa.Table:
         from marquee.llm import lmscore
 
         tokens = counted.value
         totals = tokens[:, : lmscore.UNIGRAMS].sum(axis=1)
-        found = known.column("bigram").to_numpy()
-        order = np.argsort(found)
-        found = found[order]
-        counts = [known.column(c).to_numpy()[order] for c in ("background", "target")]
-        rows = []
-        for value in texts.column("ids").to_pylist():
-            ids = np.frombuffer(value, "<u2").astype("int64")
-            at = np.searchsorted(found, lmscore.bigrams(ids))
-            own = [float(lmscore.losses(ids, counts[i][at], tokens[i], totals[i]).mean()) if len(ids) else None for i in (1, 0)]
+        every = [np.frombuffer(value, "<u2").astype("int64") for value in texts.column("ids").to_pylist()]
+        found, at, counts = lmscore.tally(every, texts.column("is_target").to_pylist())
+        counts[:, np.searchsorted(found, shared.column("bigram").to_numpy())] = [
+            shared.column(c).to_numpy() for c in ("background", "target")
+        ]
+        rows, start = [], 0
+        for ids in every:
+            pairs = counts[:, at[start : start + len(ids)]]
+            start += len(ids)
+            own = [float(lmscore.losses(ids, pairs[i], tokens[i], totals[i]).mean()) if len(ids) else None for i in (1, 0)]
             rows.append((len(ids), *own))
         n_tokens, target, background = zip(*rows, strict=True)
         return pa.table({
@@ -185,6 +198,6 @@ def cross_entropy_difference(
         StructField("target_loss", DoubleType()), StructField("background_loss", DoubleType()),
     ])
     return (
-        blocks.select("block", "doc_id", "ids").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(scored, result)
+        blocks.groupBy("block").cogroup(shared.drop("blocks").groupBy("block")).applyInArrow(scored, result)
         .withColumn("score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))
     )

@@ -17,12 +17,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from marquee.llm.packing import TokenIds
@@ -53,22 +52,31 @@ def worker_tokenizer(name: str, definition: Broadcast) -> TokenIds:
     return _TOKENIZERS[name]
 
 
-def in_blocks(texts: DataFrame) -> DataFrame:
-    """``texts`` (doc_id, is_target, ids) with the number of their block; a text is never split."""
+def in_blocks(texts: DataFrame, name: str, definition: Broadcast) -> DataFrame:
+    """The token ids of ``texts`` (doc_id, is_target, text) with the number of their block; a text is never split."""
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from marquee.llm import lmscore
+
+        tokenizer = lmscore.worker_tokenizer(name, definition)
         block, filled = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            numbers = []
-            for ids in batch.column("ids"):
-                tokens = len(ids.as_py()) // 2 + 1
-                if filled and filled + tokens > BLOCK:
+            encoded, numbers = [], []
+            for text in batch.column("text"):
+                ids = np.frombuffer(tokenizer.of_text(text.as_py()), "<u4").astype("<u2")
+                if filled and filled + len(ids) + 1 > BLOCK:
                     block, filled = block + 1, 0
-                filled += tokens
+                filled += len(ids) + 1
+                encoded.append(ids.tobytes())
                 numbers.append(block)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], [*batch.schema.names, "block"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("is_target"), pa.array(encoded, pa.binary()), pa.array(numbers, pa.int64())],
+                ["doc_id", "is_target", "ids", "block"],
+            )
 
-    return texts.mapInArrow(dealt, StructType([*texts.schema.fields, StructField("block", LongType())]))
+    return texts.mapInArrow(dealt, StructType([
+        texts.schema["doc_id"], texts.schema["is_target"], StructField("ids", BinaryType()), StructField("block", LongType()),
+    ]))
 
 
 def tally(texts: list[np.ndarray], chosen: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,20 +159,12 @@ def cross_entropy_difference(
     name = f"{spark.sparkContext.applicationId} {tokenizer_path}"
     wanted = targets.select(F.col(doc_id).alias("_id"), F.lit(True).alias("_chosen")).dropna().distinct()
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from marquee.llm import lmscore
-
-        tokenizer = lmscore.worker_tokenizer(name, definition)
-        for values in batches:
-            yield pd.Series([np.frombuffer(tokenizer.of_text(value), "<u4").astype("<u2").tobytes() for value in values])
-
-    texts = docs.select(docs[doc_id].alias("doc_id"), F.coalesce(encoded(docs[text]), F.lit(b"")).alias("ids"))
-    wanted = broadcast_if_small(wanted)  # the ids of tokens stay where they are
+    wanted = broadcast_if_small(wanted)  # so that texts stay where they are
+    texts = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
     texts = texts.join(wanted, texts["doc_id"] == wanted["_id"], "left").select(
-        "doc_id", F.coalesce("_chosen", F.lit(False)).alias("is_target"), "ids"
+        "doc_id", F.coalesce("_chosen", F.lit(False)).alias("is_target"), "text"
     )
-    blocks = freeze(in_blocks(texts))
+    blocks = freeze(in_blocks(texts, name, definition))
     pairs = block_bigrams(blocks)
     counted = spark.sparkContext.broadcast(count_tokens(pairs))
     everywhere = Window.partitionBy("bigram")  # a block has a bigram once, so common ones stay small

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.catalog import ForeignKey, TableSpec
+from marquee.catalog import ForeignKey, TableSpec, table_files
 from marquee.operators.constraints import union_all
 from marquee.operators.publish import path_exists, publish_together
 from marquee.session import broadcast_if_small, freeze
@@ -50,15 +50,21 @@ def _orphans(
     return missing.select("reference", "key")
 
 
-def _with_outcome(rows: DataFrame, spec: TableSpec, orphans: DataFrame | None) -> DataFrame:
+def _with_outcome(
+    rows: DataFrame, spec: TableSpec, orphans: DataFrame | None, held: DataFrame | None = None
+) -> DataFrame:
     bad_value = has_bad_value(spec)
     keys = [key for key in (spec.primary_key, *(columns for _, columns in spec.unique)) if key]
-    if set(spec.primary_key) == set(spec.columns):
+    if set(spec.primary_key) == set(spec.columns) and held is None:
         keys.remove(spec.primary_key)  # the rows are distinct already
     marked, bad_key, bad_reference = rows, F.lit(False), F.lit(False)
     for i, key in enumerate(keys):
-        repeated = rows.filter(~bad_value).groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        repeated = broadcast_if_small(repeated.select(*key, F.lit(True).alias(f"_key{i}")))
+        given = rows.filter(~bad_value).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+        repeated = given.filter("n > 1").select(*key)
+        if held is not None:  # few rows are added to many, so their keys go to the table's
+            taken = held.select(*key).join(broadcast_if_small(given.select(*key)), list(key))
+            repeated = repeated.union(taken).distinct()
+        repeated = broadcast_if_small(repeated.withColumn(f"_key{i}", F.lit(True)))
         marked = marked.join(repeated, list(key), "left")
         bad_key |= F.col(f"_key{i}").isNotNull()
     for i, fk in enumerate(spec.foreign_keys):
@@ -78,8 +84,31 @@ def publish_clean(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], r
     Then a row is set aside for a bad value, for a key that several remaining rows share (all of
     them go), or for a reference to no published row.  References are to single columns.
     """
+    places, report = _sort_out(tables, specs, root)
+    publish_together(report.sparkSession, root, {}, {name: [place] for name, place in places.items()})
+    return report
+
+
+def add_clean(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], root: str) -> DataFrame:
+    """Add the clean rows of a delivery to the tables published together under ``root``; report as above.
+
+    The rules are those of :func:`publish_clean`.  A key that a published row has is bad too, and
+    references may point to published rows as well as to added ones.  The files of the published
+    rows stay as they are; readers see the added rows of all tables at once, or none.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    files = {spec.name: table_files(spark, root, spec.name) for spec in specs}
+    places, report = _sort_out(tables, specs, root, {name: spark.read.parquet(*paths) for name, paths in files.items()})
+    publish_together(spark, root, {}, {name: [*paths, places[name]] for name, paths in files.items()})
+    return report.withColumnRenamed(PUBLISHED, "added")
+
+
+def _sort_out(
+    tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], root: str, held: Mapping[str, DataFrame] | None = None
+) -> tuple[dict[str, str], DataFrame]:
+    """Write the rows of all tables by outcome; return where the clean ones lie, and the counts."""
     spark = next(iter(tables.values())).sparkSession
-    target = f"{root.rstrip('/')}/sorted-{uuid.uuid4().hex[:12]}"
+    target, held = f"{root.rstrip('/')}/sorted-{uuid.uuid4().hex[:12]}", held or {}
     clean: dict[str, DataFrame] = {}
     waiting = list(specs)
     while waiting:
@@ -93,13 +122,15 @@ def publish_clean(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], r
             if spec.primary_key:
                 rows = freeze(rows.distinct())
             place = f"{target}/{spec.name}"
-            _with_outcome(rows, spec, orphans).write.partitionBy("outcome").parquet(place)
+            _with_outcome(rows, spec, orphans, held.get(spec.name)).write.partitionBy("outcome").parquet(place)
             if not path_exists(spark, f"{place}/outcome={PUBLISHED}"):
                 rows.limit(0).write.parquet(f"{place}/outcome={PUBLISHED}")
             clean[spec.name] = spark.read.parquet(f"{place}/outcome={PUBLISHED}")
+            if spec.name in held:
+                clean[spec.name] = clean[spec.name].unionByName(held[spec.name])
             waiting.remove(spec)
-    publish_together(spark, root, {}, {name: [f"{target}/{name}/outcome={PUBLISHED}"] for name in clean})
-    return union_all([_report(tables[spec.name], spec, f"{target}/{spec.name}") for spec in specs])
+    report = union_all([_report(tables[spec.name], spec, f"{target}/{spec.name}") for spec in specs])
+    return {name: f"{target}/{name}/outcome={PUBLISHED}" for name in clean}, report
 
 
 def _with_outcomes(spark: SparkSession, spec: TableSpec, place: str) -> DataFrame:
@@ -118,7 +149,8 @@ def _report(source: DataFrame, spec: TableSpec, place: str) -> DataFrame:
 
 
 def rows_set_aside(published: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows of one table that were set aside when ``published`` was, with their reason."""
-    place = published.inputFiles()[0].split(f"/outcome={PUBLISHED}/")[0]
-    rows = _with_outcomes(published.sparkSession, spec, place)
+    """The rows of one table that were set aside when ``published`` was made or added to, with their reason."""
+    inner = f"/outcome={PUBLISHED}/"
+    places = sorted({path.split(inner)[0] for path in published.inputFiles() if inner in path})
+    rows = union_all([_with_outcomes(published.sparkSession, spec, place) for place in places])
     return rows.filter(F.col("outcome") != PUBLISHED).withColumnRenamed("outcome", "reason")

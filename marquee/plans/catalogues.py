@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import CATALOGUE, CATALOGUE_NAMES, Catalogue, table_files
-from marquee.operators.cleaning import publish_clean
+from marquee.operators.cleaning import add_clean, publish_clean
 from marquee.operators.constraints import union_all
 from marquee.operators.keys import MIN_BIGINT, assign_stepped
 from marquee.operators.publish import publish_together
@@ -23,6 +25,15 @@ def publish_clean_catalogue(spark: SparkSession, folder: str, root: str | None =
     return publish_clean(tables, CATALOGUE, root or scratch_dir(spark, "clean-catalogue"))
 
 
+def append_delivery(spark: SparkSession, delivery: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Add a later delivery to the clean catalogue under ``root``; count the rows added and set aside.
+
+    Every rule stays in force: a row that breaks one, alone or together with what the catalogue
+    already holds, is set aside with its reason.
+    """
+    return add_clean(delivery, CATALOGUE, root)
+
+
 def build_movie_catalogue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Derive the movie catalogue from a clean one and publish its four tables; return the movies.
 

@@ -15,8 +15,8 @@ the input as a multiset.  What each layout buys:
 * partial: the rows of a rare value as a table of their own.
 
 File counts follow the data: the number of output files is the input size
-divided by the target file size.  A value that many rows share is written by
-several tasks.
+divided by the target file size, or more where the rows that a task sorts would
+take too much memory.  A value that many rows share is written by several tasks.
 """
 
 from __future__ import annotations
@@ -26,11 +26,14 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators.publish import current_entry, publish_table
 from marquee.session import broadcast_if_small
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+#: What the rows that one task sorts take in memory, about.
+SORTED_BYTES = 128 * 1024 * 1024
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -49,6 +52,21 @@ def file_count(df: DataFrame, target_bytes: int) -> int:
     return max(1, math.ceil(input_bytes(df) / max(1, target_bytes)))
 
 
+def memory_bytes(df: DataFrame) -> int:
+    """About what all rows take in a sort: eight bytes a column, texts and nested values by their length."""
+    fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    long = [F.col(f"`{f.name}`").cast("string") for f in df.schema if not isinstance(f.dataType, fixed)]
+    size = F.lit(8 * (len(df.columns) + 6)).cast("long")
+    for value in long:
+        size = size + F.coalesce(F.octet_length(value), F.lit(0))
+    return df.agg(F.sum(size)).first()[0] or 0
+
+
+def sort_count(df: DataFrame, target_bytes: int) -> int:
+    """Number of tasks that sort and write ``df``: files reach the target only if their rows fit in memory."""
+    return max(file_count(df, target_bytes), math.ceil(memory_bytes(df) / SORTED_BYTES))
+
+
 def in_ranges(df: DataFrame, count: int, *keys: Column | str) -> DataFrame:
     """``df`` in ``count`` sorted ranges of ``keys``.
 
@@ -115,7 +133,7 @@ def zone_map_layout(df: DataFrame, key: str, root: str, target_bytes: int = TARG
     """
     flag = "key_known"
     staged = df.withColumn(flag, F.col(key).isNotNull())
-    ordered = in_ranges(staged, file_count(df, target_bytes), F.col(flag).desc(), key)
+    ordered = in_ranges(staged, sort_count(df, target_bytes), flag, key)  # in the order that the writer needs
     publish_table(ordered, root, writer=lambda w: w.partitionBy(flag))
     return zone_report(df.sparkSession, root, key, df.schema)
 
@@ -124,11 +142,11 @@ def zone_report(spark: SparkSession, root: str, key: str, schema) -> DataFrame:
     entry = current_entry(spark, root)
     table = spark.read.parquet(f"{root.rstrip('/')}/{entry['data']}")
     # Files of the two key_known directories may share a base name, so keep the directory.
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
-    per_file = table.groupBy(name.alias("file_name")).agg(
+    name = F.regexp_extract("path", r"([^/]+/[^/]+)$", 1)
+    per_file = table.groupBy(F.col("_metadata.file_path").alias("path")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.min(key).alias("min_year"), F.max(key).alias("max_year")
     )
-    return per_file
+    return per_file.select(name.alias("file_name"), "n_rows", "min_year", "max_year")
 
 
 def bucketed_layout(df: DataFrame, key: str, buckets: int, location: str, table_name: str | None = None) -> DataFrame:

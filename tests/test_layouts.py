@@ -1,9 +1,11 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators.layout import partitioned_layout, zone_map_layout
+from marquee.operators import layout
+from marquee.operators.layout import partitioned_layout, sorted_layout, zone_map_layout
 from marquee.operators.publish import current_entry
 from marquee.plans import layouts as ly
 from marquee.plans import lookups as lk
@@ -61,6 +63,20 @@ def test_a_value_on_half_the_rows_is_written_by_several_tasks(spark, workdir):
     assert sum(z.min_year == z.max_year == 1999 for z in zones) > 1 and sum(z.n_rows for z in zones) == len(rows)
 
 
+@pytest.fixture
+def shrunk(spark, workdir, monkeypatch):
+    """A table whose file is far smaller than its rows in memory, and tasks that may sort few of them."""
+    monkeypatch.setattr(layout, "SORTED_BYTES", 200_000)
+    year = "if(id % 9 = 0, null, id div 100) as year"
+    spark.range(10_000).selectExpr("id", "'the same text everywhere' as name", year).write.parquet(f"{workdir}/in")
+    return spark.read.parquet(f"{workdir}/in")
+
+
+def test_zone_map_of_a_shrunk_file_is_sorted_by_several_tasks(shrunk, workdir):
+    zones = zone_map_layout(shrunk, "year", f"{workdir}/years").collect()
+    assert len(zones) > 4 and sum(z.n_rows for z in zones) == 10_000
+
+
 def test_layout_partitioned(spark, medium, workdir):
     root = f"{workdir}/bytype"
     back = ly.layout_partitioned(spark, medium, root=root)

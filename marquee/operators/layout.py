@@ -113,7 +113,8 @@ def partitioned_layout(df: DataFrame, column: str, root: str, target_bytes: int
     filter on the column still opens the matching directory only.
     """
     spark, value = df.sparkSession, F.col(column)
-    count, rows = file_count(df, target_bytes), rows_per_file(df, target_bytes)
+    count = sort_count(df, target_bytes)
+    rows = max(1, math.ceil(df.count() / count))
     stored = F.when((value == "") | value.startswith("="), F.concat(F.lit("="), value)).otherwise(value)
     publish_table(
         by_key(df, value, count, rows).withColumn(column, stored), root, writer=lambda w: w.partitionBy(column)

@@ -77,6 +77,12 @@ def test_zone_map_of_a_shrunk_file_is_sorted_by_several_tasks(shrunk, workdir):
     assert len(zones) > 4 and sum(z.n_rows for z in zones) == 10_000
 
 
+def test_one_text_of_a_shrunk_file_is_written_by_several_tasks(shrunk, workdir):
+    back = partitioned_layout(shrunk, "name", f"{workdir}/names")
+    assert back.select("_metadata.file_path").distinct().count() > 2
+    assert back.count() == 10_000
+
+
 def test_layout_partitioned(spark, medium, workdir):
     root = f"{workdir}/bytype"
     back = ly.layout_partitioned(spark, medium, root=root)

@@ -101,7 +101,7 @@ def sorted_layout(df: DataFrame, key: str, root: str, target_bytes: int = TARGET
     A plain filter on the key then skips the row groups whose minimum and maximum exclude it;
     a Parquet bloom filter lets it skip those that only lack an exact value.
     """
-    ordered = in_ranges(df, file_count(df, target_bytes), key)
+    ordered = in_ranges(df, sort_count(df, target_bytes), key)
     return publish_table(ordered, root, writer=lambda w: w.option(f"parquet.bloom.filter.enabled#{key}", "true"))
 
 

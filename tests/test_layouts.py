@@ -83,6 +83,11 @@ def test_one_text_of_a_shrunk_file_is_written_by_several_tasks(shrunk, workdir):
     assert back.count() == 10_000
 
 
+def test_derived_key_of_a_shrunk_file_is_sorted_by_several_tasks(shrunk, workdir):
+    back = sorted_layout(shrunk.withColumn("digits", F.lpad("id", 5, "0")), "digits", f"{workdir}/digits")
+    assert_ranges_meet_at_most(key_ranges(back, "digits"))
+
+
 def test_layout_partitioned(spark, medium, workdir):
     root = f"{workdir}/bytype"
     back = ly.layout_partitioned(spark, medium, root=root)

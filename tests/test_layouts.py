@@ -88,6 +88,12 @@ def test_derived_key_of_a_shrunk_file_is_sorted_by_several_tasks(shrunk, workdir
     assert_ranges_meet_at_most(key_ranges(back, "digits"))
 
 
+def test_shrunk_file_is_sorted_by_several_tasks(shrunk, workdir):
+    back = sorted_layout(shrunk, "id", f"{workdir}/sorted")
+    assert_ranges_meet_at_most(key_ranges(back, "id"))
+    assert sorted(r.id for r in back.collect()) == list(range(10_000))
+
+
 def test_layout_partitioned(spark, medium, workdir):
     root = f"{workdir}/bytype"
     back = ly.layout_partitioned(spark, medium, root=root)

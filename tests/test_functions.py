@@ -110,6 +110,15 @@ def test_scan_and_create_table(spark, medium, workdir):
         R.create_table(bad, "person", f"{workdir}/person2")
 
 
+def test_positions_are_dealt_by_the_memory_of_the_rows(spark):
+    from marquee.operators.ranking import row_positions
+
+    rows = row_positions(spark.range(3_000_000), [F.col("id").desc()])
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()
+    assert len(tasks) > 1 and max(t.n for t in tasks) < 2_500_000
+    assert rows.filter(F.col("id") + F.col("position") != 3_000_000).count() == 0
+
+
 def test_bucketed_numbering_equals_a_global_window(spark):
     from pyspark.sql import Window
 

@@ -24,6 +24,8 @@ from marquee.operators.publish import current_entry, entry_paths, publish_table,
 
 #: Files count however much older they are than the newest one.
 ANY_AGE = "36500d"
+#: Bytes of log files that one batch reads, about.
+BATCH_BYTES = 128 * 1024 * 1024
 #: Batches that lie side by side before they are merged.
 MOST_BATCHES = 64
 SINCE = dt.datetime(2026, 10, 1, 0, 0, 0)
@@ -73,12 +75,17 @@ def run_statement_stats(
     table_root: str,
     checkpoint: str,
     since: dt.datetime = SINCE,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
-    """Process every log file available now, publish the statistics, and stop."""
+    """Process every log file available now, publish the statistics, and stop.
+
+    A batch takes files up to ``BATCH_BYTES``, however many they are, or ``files_per_batch`` of them.
+    Each batch opens the state of all partitions, so many small ones would take far longer.
+    """
+    most = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     stream = (
         spark.readStream.schema(STATEMENT_LOG.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*most)
         .option("maxFileAge", ANY_AGE)
         .parquet(source)
     )

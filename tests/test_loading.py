@@ -6,12 +6,13 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from marquee.catalog import STATEMENT_LOG
+from marquee.catalog import STATEMENT_LOG, Catalogue
 from marquee.operators.publish import publish_table
 from marquee.operators.warehouse import Warehouse
-from marquee.plans import changes
+from marquee.plans import changes, workload
 from marquee.sources.dump import read_copy_block
 from marquee.streaming.statements import current_stats, run_statement_stats
+from tests.oracle import assert_matches
 
 
 def test_append_to_a_loaded_catalogue(spark, small, workdir):
@@ -60,3 +61,11 @@ def test_statistics_of_late_and_old_files(spark, workdir, newest_first):
             run_statement_stats(spark, source, f"{workdir}/stats", f"{workdir}/progress")
     run_statement_stats(spark, source, f"{workdir}/stats", f"{workdir}/progress")
     assert [(r.calls, r.total_time_ms) for r in current_stats(spark, f"{workdir}/stats").collect()] == [(15, 30.0)]
+
+
+def test_small_log_files_share_a_batch(spark, small, workdir):
+    log = Catalogue(spark, small).statement_log
+    log.repartition(5).write.parquet(f"{workdir}/log")
+    query = run_statement_stats(spark, f"{workdir}/log", f"{workdir}/stats", f"{workdir}/progress")
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [log.count()]
+    assert_matches(current_stats(spark, f"{workdir}/stats"), workload.STATEMENT_STATS_SQL, small)

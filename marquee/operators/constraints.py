@@ -10,6 +10,7 @@ parent side on measured size).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ from pyspark.sql import types as T
 
 from marquee.catalog import TableSpec
 
+#: Rows whose keys one task counts, about.
+KEYED_ROWS = 1_000_000
+
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -141,86 +145,88 @@ def _common_key_type(frames_and_cols) -> str:
     return "bigint"
 
 
+def _tasks(*frames: DataFrame) -> int:
+    """Number of tasks that get about ``KEYED_ROWS`` rows each.
+
+    Left to itself, Spark joins partitions by their compressed size, so a task gets more keys as tables grow.
+    """
+    return max(frames[0].sparkSession.sparkContext.defaultParallelism, math.ceil(sum(f.count() for f in frames) / KEYED_ROWS))
+
+
+def _named(counts: DataFrame, names: Sequence[tuple[str, str]]) -> DataFrame:
+    """(table_name, constraint_name, violations) of counts (number, violations), by place in ``names``."""
+    table, constraint = (F.array(*map(F.lit, column))[F.col("number")] for column in zip(*names, strict=True))
+    return counts.select(table.alias("table_name"), constraint.alias("constraint_name"), "violations")
+
+
 def key_report(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
     """Primary-key violations of all tables in one shuffle.
 
-    Every table contributes ``(constraint, key as an array)``; keys are
+    Every table contributes ``(number of the constraint, key as an array)``; keys are
     counted together and rows of keys seen more than once, plus rows whose
     key has a NULL part, are the violations.
     """
+    specs = [s for s in specs if s.primary_key]
+    kind = _common_key_type([(tables[s.name], s.primary_key) for s in specs])
     parts = []
-    kind = _common_key_type([(tables[s.name], s.primary_key) for s in specs if s.primary_key])
-    for spec in specs:
-        if not spec.primary_key:
-            continue
-        df = tables[spec.name]
+    for number, spec in enumerate(specs):
         key = F.array(*[F.col(k).cast(kind) for k in spec.primary_key])
         has_null = F.lit(False)
         for k in spec.primary_key:
             has_null = has_null | F.col(k).isNull()
-        parts.append(
-            df.select(
-                F.lit(spec.name).alias("table_name"),
-                F.lit(spec.primary_key_name).alias("constraint_name"),
-                F.when(~has_null, key).alias("key"),
-            )
-        )
+        parts.append(tables[spec.name].select(F.lit(number).alias("number"), F.when(~has_null, key).alias("key")))
     keys = union_all(parts)
-    nulls = keys.filter(F.col("key").isNull()).groupBy("table_name", "constraint_name").agg(
-        F.count(F.lit(1)).alias("v")
-    )
+    nulls = keys.filter(F.col("key").isNull()).groupBy("number").agg(F.count(F.lit(1)).alias("v"))
     repeats = (
         keys.filter(F.col("key").isNotNull())
-        .groupBy("table_name", "constraint_name", "key")
+        .repartition(_tasks(keys), "number", "key")
+        .groupBy("number", "key")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)
-        .groupBy("table_name", "constraint_name")
+        .groupBy("number")
         .agg(F.sum("n").alias("v"))
     )
-    return nulls.unionByName(repeats).groupBy("table_name", "constraint_name").agg(
-        F.sum("v").cast("bigint").alias("violations")
-    )
+    counts = nulls.unionByName(repeats).groupBy("number").agg(F.sum("v").cast("bigint").alias("violations"))
+    return _named(counts, [(s.name, s.primary_key_name) for s in specs])
 
 
 def reference_report(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
-    """Orphan counts of every single-column reference in one anti join.
+    """Orphan counts of every single-column reference in one join.
 
-    Child keys are counted per constraint map-side (a key held by a tenth of
-    the child rows becomes one row), parent keys are de-duplicated per
-    parent, and one anti join on (parent, key) finds the orphans.
+    Child and parent keys are dealt to the same tasks.  Each counts its child keys per
+    constraint as they arrive (a key held by a tenth of the child rows becomes one row),
+    de-duplicates its parent keys, and finds the orphans.
     """
-    children, parents = [], {}
-    pairs = []
-    for spec in specs:
-        for fk in spec.foreign_keys:
-            pairs += [(tables[spec.name], fk.columns), (tables[fk.parent], fk.parent_columns)]
-    kind = _common_key_type(pairs)
-    for spec in specs:
-        for fk in spec.foreign_keys:
-            (col,), (pcol,) = fk.columns, fk.parent_columns
-            children.append(
-                tables[spec.name]
-                .filter(F.col(col).isNotNull())
-                .groupBy(F.col(col).cast(kind).alias("key"))
-                .agg(F.count(F.lit(1)).alias("n"))
-                .select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit(fk.name).alias("constraint_name"),
-                    F.lit(f"{fk.parent}.{pcol}").alias("parent"),
-                    "key",
-                    "n",
-                )
-            )
-            parents[f"{fk.parent}.{pcol}"] = tables[fk.parent].select(
-                F.lit(f"{fk.parent}.{pcol}").alias("parent"), F.col(pcol).cast(kind).alias("key")
-            )
-    child_keys = union_all(children)
-    parent_keys = union_all(list(parents.values())).filter(F.col("key").isNotNull()).distinct()
-    return (
-        child_keys.join(parent_keys, ["parent", "key"], "left_anti")
-        .groupBy("table_name", "constraint_name")
+    links = [(spec, fk) for spec in specs for fk in spec.foreign_keys]
+    kind = _common_key_type(
+        [pair for spec, fk in links for pair in ((tables[spec.name], fk.columns), (tables[fk.parent], fk.parent_columns))]
+    )
+    targets = list(dict.fromkeys((fk.parent, *fk.parent_columns) for _, fk in links))
+    children = union_all([
+        tables[spec.name].select(
+            F.lit(number).alias("number"),
+            F.lit(targets.index((fk.parent, *fk.parent_columns))).alias("parent"),
+            F.col(*fk.columns).cast(kind).alias("key"),
+        )
+        for number, (spec, fk) in enumerate(links)
+    ])
+    parents = union_all([
+        tables[name].select(F.lit(parent).alias("parent"), F.col(column).cast(kind).alias("key"))
+        for parent, (name, column) in enumerate(targets)
+    ])
+    tasks = _tasks(children, parents)
+    child_keys, parent_keys = (
+        keys.filter(F.col("key").isNotNull()).repartition(tasks, "parent", "key") for keys in (children, parents)
+    )
+    counts = (
+        child_keys.groupBy("parent", "key", "number")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(parent_keys.distinct().withColumn("known", F.lit(True)), ["parent", "key"], "left")
+        .filter(F.col("known").isNull())  # an anti join would move below the union and shuffle for every constraint
+        .groupBy("number")
         .agg(F.sum("n").cast("bigint").alias("violations"))
     )
+    return _named(counts, [(spec.name, fk.name) for spec, fk in links])
 
 
 def validate(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:

@@ -1,5 +1,9 @@
+import re
+
 import pytest
 
+from marquee.catalog import CATALOGUE, Catalogue
+from marquee.operators import constraints
 from marquee.operators.constraints import ConstraintViolation
 from marquee.plans import integrity as ig
 from marquee.plans import lookups as lk
@@ -30,6 +34,15 @@ def test_validate_reports_all_twenty(spark, medium):
     assert {r.constraint_name for r in rows} >= {"pk_person", "unique_profession", "fk_aka_media"}
 
 
+def test_tasks_that_count_keys_grow_in_number(spark, medium, monkeypatch):
+    monkeypatch.setattr(constraints, "KEYED_ROWS", 5_000)
+    plan = ig.validate_catalogue(spark, medium)._jdf.queryExecution().executedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+    keys = sum(Catalogue(spark, medium).table(s.name).count() for s in CATALOGUE if s.primary_key)
+    assert len(tasks) == 3 and min(tasks) >= keys / 5_000
+    assert_matches(ig.validate_catalogue(spark, medium), ig.VALIDATE_CATALOGUE_SQL, medium)
+
+
 def test_check_rule_null_passes(spark):
     from pyspark.sql import functions as F
 

@@ -7,7 +7,7 @@ that over a cluster, strings that could be equal are brought together first:
 
 1. Each string is assigned to the 32 bytes inside it whose hash is smallest, so
    equal strings have the same anchor.  Neighbouring strings with one anchor
-   make a stretch.  Runs of 32 bytes that are frequent in a sample come last in
+   make a stretch.  Runs of 32 bytes that are frequent in the texts come last in
    the order; a common line is then no meeting point for unequal strings.
 2. Stretches meet by the hash of their anchor.  Of stretches with equal text
    only the first is kept.  Tasks drop later copies before they send anything.
@@ -31,9 +31,9 @@ from marquee.session import freeze
 GRAM = 32
 PART = 1 << 17  # bytes hashed at a time
 BLOCK = 1 << 18  # bytes searched at a time; one anchor's stretches stay together
-#: Documents sampled for frequent runs (about), and how many of them make a run frequent.
-SAMPLE, FREQUENT = 4_000, 8
 FILTER_BITS = 22
+#: A run is frequent if its place in the table counts this many, and so many times the average, together.
+FREQUENT, ABOVE = 8, 4
 
 _BYTES = np.random.RandomState(11).randint(0, 1 << 62, 256).astype("uint64") * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -135,33 +135,31 @@ def _merged(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pd.DataF
     return pd.DataFrame({"doc_id": docs, "start": starts, "stop": stops})
 
 
+def run_counts(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+    """How often runs of bytes occur in whole texts, by the last ``FILTER_BITS`` bits of their hash."""
+    counts = np.zeros(1 << FILTER_BITS, "uint32")
+    for parts in in_parts(batches, GRAM, PART):
+        for part in parts:
+            grams = gram_hashes(_sums(np.frombuffer(b"".join(piece for _, _, piece in part), "uint8")))
+            np.add.at(counts, (grams & np.uint64(len(counts) - 1)).astype("int64"), np.uint32(1))
+    return counts
+
+
 def _frequent_runs(docs: DataFrame) -> np.ndarray:
-    """A table of 2 ** FILTER_BITS marks for runs of bytes that many sampled documents hold.
+    """A table of 2 ** FILTER_BITS marks for runs of bytes that are frequent in the texts of any task.
 
-    It only balances the work: any marks give the same result.
+    What is frequent in all texts is so in those of one task at least.  The table only
+    balances the work: any marks give the same result.
     """
-    every = max(1, docs.select("doc_id").count() // SAMPLE)
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").repartition(4)
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from marquee.llm import substrings as own
 
-        found = [np.zeros(0, "uint64")]
-        for batch in batches:
-            for text in batch["text"]:
-                data = np.frombuffer(text.encode()[: 4 * own.PART], "uint8")
-                pieces = [data[start : start + own.PART] for start in range(0, len(data), own.PART)]
-                runs = [own.gram_hashes(own._sums(piece)) for piece in pieces if len(piece) >= own.GRAM]
-                if runs:
-                    found.append(np.unique(np.concatenate(runs)))
-        runs, counts = np.unique(np.concatenate(found), return_counts=True)
-        often = counts > own.FREQUENT // 4
-        yield pd.DataFrame({"run": runs[often].view("int64"), "n": counts[often]})
-
-    counts = sample.mapInPandas(hashed, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    place = F.col("run").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).cast("int")
+        counts = own.run_counts(batches)
+        yield pd.DataFrame({"place": np.flatnonzero(counts >= own.FREQUENT + own.ABOVE * counts.mean())})
+
     marks = np.zeros(1 << FILTER_BITS, bool)
-    marks[counts.filter(F.col("n") >= FREQUENT).select(place.alias("place")).toPandas()["place"].to_numpy("int64")] = True
+    marks[docs.mapInPandas(frequent, "place int").distinct().toPandas()["place"].to_numpy("int64")] = True
     return marks
 
 

@@ -252,6 +252,16 @@ def test_repeated_passages_against_a_plain_scan(spark):
     assert {r.doc_id: bytes(r.kept) for r in result} == found
 
 
+def test_frequent_runs_are_counted_in_whole_texts(spark):
+    line = "All rights in this text stay with its invented publisher. "
+    rest = np.random.RandomState(5).randint(97, 123, 5 * substrings.PART).astype("uint8").tobytes().decode()
+    text = rest + "".join(line + rest[at : at + 40] for at in range(0, 4_000, 40))
+    marks = substrings._frequent_runs(documents(spark, [text]).select("doc_id", "text"))
+    places = substrings.gram_hashes(substrings._sums(np.frombuffer(line.encode(), "uint8"))) % np.uint64(len(marks))
+    assert marks[places.astype("int64")].all()
+    assert marks.sum() < 200
+
+
 def test_main_text_of_unusual_pages(spark):
     page = (
         '<!DOCTYPE html><title>T</title><nav><a href="/">Home</a></nav><article><h1>Tea &amp; more</h1><p>One <b>bo</b>ld'

@@ -46,10 +46,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near-duplicates, that of the least id; documents without an id all stay."""
     text = F.coalesce("text", F.lit(""))
-    named = _beside(docs).withColumn("row", F.concat(F.lpad(F.hex("doc_id"), 16, "0"), F.md5(text)))
+    named = _beside(docs).withColumn("row", F.concat(F.unhex(F.lpad(F.hex("doc_id"), 16, "0")), F.unhex(F.md5(text))))
     known = named.filter("doc_id is not null")
-    kept = neardup.near_duplicates(known, doc_id="row").filter("kept").select(F.col("doc_id").alias("row")).distinct()
-    chosen = known.join(kept, "row", "left_semi").dropDuplicates(["row"])
+    found = neardup.near_duplicates(known, doc_id="row").groupBy(F.col("doc_id").alias("row")).agg(
+        F.count(F.lit(1)).alias("copies"), F.first("kept").alias("kept")
+    )
+    # Most documents stay as they are; where the others are few, no text has to move.
+    others = broadcast_if_small(found.filter("copies > 1 or not kept"))
+    repeated = known.join(others.filter("kept").select("row"), "row", "left_semi").dropDuplicates(["row"])
+    chosen = known.join(others, "row", "left_anti").unionByName(repeated)
     return _restored(chosen.unionByName(named.filter("doc_id is null")), docs.columns)
 
 

@@ -3,9 +3,8 @@
 Parquet tables do not enforce keys or CHECK rules, so the catalogue is
 loaded first and validated afterwards, as a bulk load does.  Each check is a
 job: NOT NULL and length rules are one aggregation per table; keys are a
-group-by on the key; references are anti joins of the non-NULL child keys
-against the parent keys (AQE splits a hot child key and broadcasts a small
-parent side on measured size).
+group-by on the key; references are joins of the counted non-NULL child keys
+against the parent keys.
 """
 
 from __future__ import annotations
